@@ -8,6 +8,7 @@ from staychain.functions.columns import (
     level_position,
     minute_of,
     per_hour,
+    round_exact,
     site_number,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "level_position",
     "minute_of",
     "per_hour",
+    "round_exact",
     "site_number",
 ]

@@ -86,3 +86,15 @@ def band(value: Column | str, edges: Sequence[tuple[float | None, str]], otherwi
 def level_position(value: Column | str, levels: Sequence[str]) -> Column:
     """1-based position of a category in its level order (0 when absent)."""
     return F.array_position(F.array(*[F.lit(x) for x in levels]), _col(value))
+
+
+def round_exact(value: Column | str, digits: int = 1) -> Column:
+    """Round the exact binary value of a double to ``digits`` decimals, exact halves to even.
+
+    ``format_number`` rounds the double's exact value half-to-even, so 6.25
+    becomes 6.2 while 0.15 (stored just below 0.15) becomes 0.1.
+    """
+    text = F.format_number(_col(value), digits)
+    return F.when(_col(value).isNull(), F.lit(None).cast("double")).otherwise(
+        F.regexp_replace(text, ",", "").cast("double")
+    )
