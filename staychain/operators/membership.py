@@ -42,3 +42,8 @@ def keep_members(
         return df.where(F.col(column).isin(ids)) if ids else df.where(F.lit(False))
     keys = members.select(F.col(member_column).alias("_member")).distinct()
     return df.join(keys, df[column] == keys["_member"], "left_semi")
+
+
+def at_most(df: DataFrame, n: int) -> bool:
+    """Whether ``df`` holds at most ``n`` rows; stops counting after ``n + 1``."""
+    return df.limit(n + 1).count() <= n

@@ -52,14 +52,19 @@ def events_in_windows(
     w = with_buckets(
         windows.where(F.col(window_end) > F.col(window_start)), F.col(window_start), F.col(window_end)
     )
-    e = events.where(F.col(event_time).isNotNull()).withColumn(BUCKET, day_number(F.col(event_time)))
+    e = (
+        events.where(F.col(event_time).isNotNull())
+        .withColumnRenamed(entity, "_e_entity")
+        .withColumn("_e_day", day_number(F.col(event_time)))
+    )
+    # Columns are resolved by their (unique) names: both sides may share lineage.
     cond = (
-        (w[entity] == e[entity])
-        & (w[BUCKET] == e[BUCKET])
-        & (e[event_time] >= w[window_start])
-        & (e[event_time] < w[window_end])
+        (F.col(entity) == F.col("_e_entity"))
+        & (F.col(BUCKET) == F.col("_e_day"))
+        & (F.col(event_time) >= F.col(window_start))
+        & (F.col(event_time) < F.col(window_end))
     )
-    return w.join(e, cond, "inner").drop(e[entity]).drop(e[BUCKET])
+    return w.join(e, cond, "inner").drop("_e_entity", "_e_day")
 
 
 def windows_with_event(
@@ -100,9 +105,9 @@ def windows_overlapped(
     ).where(F.col("_i_start").isNotNull() & F.col("_i_end").isNotNull())
     i = with_buckets(i, F.col("_i_start"), F.col("_i_end")).withColumnRenamed(BUCKET, "_i_day")
     cond = (
-        (w[entity] == i["_entity"])
-        & (w[BUCKET] == i["_i_day"])
-        & (i["_i_start"] < w[window_end])
-        & (i["_i_end"] >= w[window_start])
+        (F.col(entity) == F.col("_entity"))
+        & (F.col(BUCKET) == F.col("_i_day"))
+        & (F.col("_i_start") < F.col(window_end))
+        & (F.col("_i_end") >= F.col(window_start))
     )
     return w.join(i, cond, "left_semi").select(*key).distinct()

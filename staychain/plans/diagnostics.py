@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staychain.functions.columns import round_exact
 from staychain.operators.quantiles import exact_quantiles
 from staychain.plans.markers import chain_markers, chain_markers_job
-from staychain.session import work_folder
+from staychain.session import materialize, work_folder
 from staychain.sources.cdm import load_cdm
 from staychain.sources.files import export_csv
 
@@ -142,7 +142,7 @@ def site_threshold_reports(chains: DataFrame, output: str) -> dict[str, DataFram
 
 
 def _chain_table(spark: SparkSession, source: str) -> DataFrame:
-    return chain_markers(load_cdm(spark, source))
+    return materialize(chain_markers(load_cdm(spark, source)))
 
 
 def run_earliest_icu_chains(spark: SparkSession, source: str) -> DataFrame:

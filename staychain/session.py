@@ -49,3 +49,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/staychain/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate tables that several branches of a job read
+    (such as one row per chain), so that the work behind them runs once and a
+    lost executor re-reads the checkpoint files instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
