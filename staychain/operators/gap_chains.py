@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staychain.functions.columns import MICROS_PER_HOUR
@@ -43,13 +43,17 @@ def running_max_end(
     return df.withColumn(out, F.max(end).over(earlier))
 
 
-def gap_break(start: str, prev_end: str, gap_hours: float):
-    """1 when there is no earlier end or the start is more than ``gap_hours`` after it, else 0."""
+def gap_break(start: str, prev_end: str, gap_hours):
+    """1 when there is no earlier end or the start is more than ``gap_hours`` after it, else 0.
+
+    ``gap_hours`` is a number or a column (one gap per row).
+    """
     gap_micros = F.timestamp_diff("MICROSECOND", F.col(prev_end), F.col(start))
+    limit = gap_hours.cast("double") if isinstance(gap_hours, Column) else F.lit(float(gap_hours))
     return (
         F.when(F.col(prev_end).isNull(), F.lit(1))
         .when(F.col(start) <= F.col(prev_end), F.lit(0))
-        .when(gap_micros <= F.lit(float(gap_hours) * MICROS_PER_HOUR), F.lit(0))
+        .when(gap_micros <= limit * F.lit(MICROS_PER_HOUR), F.lit(0))
         .otherwise(F.lit(1))
     )
 
