@@ -140,3 +140,25 @@ def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+class CdmFrames:
+    """A table bundle made of given DataFrames (for example, one person subset or streamed logs)."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = spark
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        frames = self.__dict__.get("_frames", {})
+        if name in frames:
+            return frames[name]
+        raise AttributeError(name)
+
+    def table(self, name: str) -> DataFrame:
+        return self._frames[name]
+
+
+def bundle(cdm) -> CdmFrames:
+    """All ten tables of ``cdm`` as a ``CdmFrames``."""
+    return CdmFrames(cdm.spark, {name: cdm.table(name) for name in CDM_TABLES})
