@@ -1,0 +1,98 @@
+"""Every job with reference SQL equals it, on the regular extract and on the odd one.
+
+The odd extract holds nulls, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from staychain.plans import checks, cohort, concepts, diagnostics, episodes, markers, reports, storage, survival
+
+CASES = [
+    (concepts.run_procedure_seed_concepts, concepts.PROCEDURE_SEED_CONCEPTS_SQL),
+    (concepts.run_vasopressor_seed_concepts, concepts.VASOPRESSOR_SEED_CONCEPTS_SQL),
+    (concepts.run_procedure_concept_descendants, concepts.PROCEDURE_CONCEPT_DESCENDANTS_SQL),
+    (concepts.run_icu_procedure_concepts, concepts.ICU_PROCEDURE_CONCEPTS_SQL),
+    (concepts.run_vasopressor_concepts, concepts.VASOPRESSOR_CONCEPTS_SQL),
+    (concepts.run_iv_route_concepts, concepts.IV_ROUTE_CONCEPTS_SQL),
+    (storage.run_build_concept_sets, concepts.BUILD_CONCEPT_SETS_SQL),
+    (storage.run_load_cdm_tables, storage.TABLE_ROW_COUNTS_SQL),
+    (episodes.run_eligible_visits, episodes.ELIGIBLE_VISITS_SQL),
+    (episodes.run_previous_visit_end, episodes.PREVIOUS_VISIT_END_SQL),
+    (episodes.run_chain_breaks, episodes.CHAIN_BREAKS_SQL),
+    (episodes.run_chained_visits, episodes.CHAINED_VISITS_SQL),
+    (episodes.run_chain_windows, episodes.CHAIN_WINDOWS_SQL),
+    (episodes.run_chain_windows_running_max, episodes.CHAIN_WINDOWS_RUNNING_MAX_SQL),
+    (markers.run_procedure_marker, markers.PROCEDURE_MARKER_SQL),
+    (markers.run_drug_marker, markers.DRUG_MARKER_SQL),
+    (markers.run_measurement_counts, markers.MEASUREMENT_COUNTS_SQL),
+    (markers.run_observation_counts, markers.OBSERVATION_COUNTS_SQL),
+    (markers.run_monitoring_rates, markers.MONITORING_RATES_SQL),
+    (markers.run_monitoring_marker, markers.MONITORING_MARKER_SQL),
+    (markers.run_icu_level_care, markers.ICU_LEVEL_CARE_SQL),
+    (markers.run_chain_markers, markers.CHAIN_MARKERS_SQL),
+    (markers.run_chain_markers_true_counts, markers.CHAIN_MARKERS_TRUE_COUNTS_SQL),
+    (storage.run_export_chain_csv, storage.EXPORTED_CHAIN_TABLE_SQL),
+    (storage.run_reload_chain_table, storage.RELOADED_CHAIN_TABLE_SQL),
+    (storage.run_persist_chain_table, storage.EXPORTED_CHAIN_TABLE_SQL),
+    (diagnostics.run_earliest_icu_chains, diagnostics.EARLIEST_ICU_CHAINS_SQL),
+    (diagnostics.run_reason_totals, diagnostics.REASON_TOTALS_SQL),
+    (diagnostics.run_site_summary, diagnostics.SITE_SUMMARY_SQL),
+    (diagnostics.run_site_thresholds, diagnostics.SITE_THRESHOLDS_SQL),
+    (diagnostics.run_site_rate_histogram, diagnostics.SITE_RATE_HISTOGRAM_SQL),
+    (diagnostics.run_site_diagnostics_run, diagnostics.SITE_SUMMARY_SQL),
+    (diagnostics.run_site_thresholds_run, diagnostics.SITE_THRESHOLDS_SQL),
+    (cohort.run_insulin_counts, cohort.INSULIN_COUNTS_SQL),
+    (cohort.run_insulin_categories, cohort.INSULIN_CATEGORIES_SQL),
+    (cohort.run_glucose_readings, cohort.GLUCOSE_READINGS_SQL),
+    (cohort.run_glucose_hold_durations, cohort.GLUCOSE_HOLD_DURATIONS_SQL),
+    (cohort.run_twa_glucose, cohort.TWA_GLUCOSE_SQL),
+    (cohort.run_glucose_qc, cohort.GLUCOSE_QC_SQL),
+    (cohort.run_demographics, cohort.DEMOGRAPHICS_SQL),
+    (cohort.run_index_time, cohort.INDEX_TIME_SQL),
+    (cohort.run_survival_outcome, cohort.SURVIVAL_OUTCOME_SQL),
+    (cohort.run_survival_outcome_early_zero, cohort.SURVIVAL_OUTCOME_EARLY_ZERO_SQL),
+    (cohort.run_comorbidity_tags, cohort.COMORBIDITY_TAGS_SQL),
+    (cohort.run_comorbidity_flags, cohort.COMORBIDITY_FLAGS_SQL),
+    (cohort.run_comorbidity_score, cohort.COMORBIDITY_SCORE_SQL),
+    (cohort.run_merged_adult_chains, cohort.MERGED_ADULT_CHAINS_SQL),
+    (cohort.run_survival_cohort, cohort.SURVIVAL_COHORT_SQL),
+    (cohort.run_cohort_sizes, cohort.COHORT_SIZES_SQL),
+    (cohort.run_insulin_distribution, cohort.INSULIN_DISTRIBUTION_SQL),
+    (reports.run_gap_sensitivity, reports.GAP_SENSITIVITY_SQL),
+    (reports.run_threshold_sensitivity, reports.THRESHOLD_SENSITIVITY_SQL),
+    (reports.run_site_adjusted_icu_flags, reports.SITE_ADJUSTED_ICU_FLAGS_SQL),
+    (reports.run_visit_quality_by_site, reports.VISIT_QUALITY_BY_SITE_SQL),
+    (reports.run_site_los_quantiles, reports.SITE_LOS_QUANTILES_SQL),
+    (reports.run_chain_readmission_gaps, reports.CHAIN_READMISSION_GAPS_SQL),
+    (reports.run_site_month_icu_trend, reports.SITE_MONTH_ICU_TREND_SQL),
+    (reports.run_person_icu_history, reports.PERSON_ICU_HISTORY_SQL),
+    (reports.run_glucose_category_by_site, reports.GLUCOSE_CATEGORY_BY_SITE_SQL),
+    (reports.run_cohort_baseline_by_insulin, reports.COHORT_BASELINE_BY_INSULIN_SQL),
+    (reports.run_cohort_comorbidity_prevalence, reports.COHORT_COMORBIDITY_PREVALENCE_SQL),
+    (reports.run_event_duplicate_audit, reports.EVENT_DUPLICATE_AUDIT_SQL),
+    (survival.run_km_survival_by_insulin, survival.KM_SURVIVAL_BY_INSULIN_SQL),
+]
+
+ODD = {markers.run_chain_markers, cohort.run_survival_cohort, reports.run_visit_quality_by_site,
+       reports.run_event_duplicate_audit, cohort.run_glucose_hold_durations, cohort.run_survival_outcome}
+
+
+def compare(spark, run, sql, source):
+    df = run(spark, source)
+    rows = df.collect()
+    cols, expected = checks.duckdb_rows(sql, source)
+    assert list(df.columns) == cols
+    assert checks.differences(rows, expected) == []
+    assert len(rows) == len(expected)
+
+
+@pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_dir, run, sql):
+    compare(spark, run, sql, f"{data_dir}/sf0.01")
+
+
+@pytest.mark.parametrize("run,sql", [c for c in CASES if c[0] in ODD], ids=[c[0].__name__ for c in CASES if c[0] in ODD])
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, run, sql):
+    compare(spark, run, sql, f"{data_dir}/odd")
