@@ -10,39 +10,19 @@ start, end and a tie-breaking id. Two break rules are offered:
                  so chains of one group never overlap.
 
 A break is 1 for the first interval and for a gap strictly longer than the
-allowed gap; chain numbers are running sums of breaks from 1.
+allowed gap; chain numbers are running sums of breaks from 1. The ordered
+steps (previous end, running maximum, running sums) come from
+``staychain.operators.ordered_scan``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staychain.functions.columns import MICROS_PER_HOUR
 
 
-def previous_end(
-    df: DataFrame, group: Sequence[str], start: str, end: str, tiebreak: str, out: str = "prev_end"
-) -> DataFrame:
-    """Add ``out``: the end of the preceding interval in (start, end, tiebreak) order."""
-    order = Window.partitionBy(*group).orderBy(F.col(start), F.col(end), F.col(tiebreak))
-    return df.withColumn(out, F.lag(end).over(order))
-
-
-def running_max_end(
-    df: DataFrame, group: Sequence[str], start: str, end: str, tiebreak: str, out: str = "prev_end"
-) -> DataFrame:
-    """Add ``out``: the latest end of all earlier intervals in (start, end, tiebreak) order."""
-    earlier = (
-        Window.partitionBy(*group)
-        .orderBy(F.col(start), F.col(end), F.col(tiebreak))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return df.withColumn(out, F.max(end).over(earlier))
-
-
 def gap_break(start: str, prev_end: str, gap_hours):
     """1 when there is no earlier end or the start is more than ``gap_hours`` after it, else 0.
 
@@ -56,28 +36,3 @@ def gap_break(start: str, prev_end: str, gap_hours):
         .when(gap_micros <= limit * F.lit(MICROS_PER_HOUR), F.lit(0))
         .otherwise(F.lit(1))
     )
-
-
-def number_by_start(df: DataFrame, group: Sequence[str], start: str, brk: str, out: str = "chain_id") -> DataFrame:
-    """Chain number: sum of breaks of all intervals starting at or before this one.
-
-    Intervals with the same start share a number (a RANGE frame on the start).
-    """
-    upto = (
-        Window.partitionBy(*group)
-        .orderBy(F.col(start))
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return df.withColumn(out, F.sum(brk).over(upto).cast("int"))
-
-
-def number_in_order(
-    df: DataFrame, group: Sequence[str], start: str, end: str, tiebreak: str, brk: str, out: str = "chain_id"
-) -> DataFrame:
-    """Chain number: running sum of breaks in (start, end, tiebreak) row order."""
-    upto = (
-        Window.partitionBy(*group)
-        .orderBy(F.col(start), F.col(end), F.col(tiebreak))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return df.withColumn(out, F.sum(brk).over(upto).cast("int"))

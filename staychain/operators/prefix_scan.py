@@ -12,6 +12,8 @@ range-partitioned on (group, t), so a large group is cut into many ranges:
    partition size, to the offset.
 
 The order column must not repeat within a group (aggregate ties first).
+When a size check proves every group small enough for one task, a plain
+window is used instead.
 """
 
 from __future__ import annotations
@@ -32,16 +34,26 @@ def running_sums(
     descending: bool = False,
     prefix: str = "cum_",
     partitions: int | None = None,
+    small_groups: bool | None = None,
 ) -> DataFrame:
     """Add ``prefix + v``: the inclusive running sum of each ``v`` within ``group`` along ``order``.
 
     With ``descending`` the sum runs from the largest ``order`` down, which
     gives "at or after t" totals such as a risk set.
     """
+    from staychain.operators.ordered_scan import fits_one_task
+
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     sort_col = F.col(order).desc() if descending else F.col(order).asc()
+    if small_groups is None:
+        small_groups = fits_one_task(df, group)
+    if small_groups:
+        # Every group is proven small enough for one task: a plain window suffices.
+        base = Window.partitionBy(*group) if group else Window
+        upto = base.orderBy(sort_col).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(*df.columns, *[F.sum(v).over(upto).alias(f"{prefix}{v}") for v in values])
     tagged = materialize(
         df.repartitionByRange(n_parts, *[F.col(g) for g in group], sort_col).withColumn(
             "_part", F.spark_partition_id()

@@ -70,9 +70,22 @@ def exact_quantiles(
     """One row per group with a column per probability (linear interpolation) and the count.
 
     Null values are ignored. ``probs`` maps output column names to
-    probabilities in [0, 1].
+    probabilities in [0, 1]. When every group is proven to fit one task, the
+    exact ``percentile`` aggregate is used; otherwise ranks come from the
+    distributed sort.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    from staychain.operators.ordered_scan import fits_one_task
+
+    present = df.where(F.col(value).isNotNull())
+    if fits_one_task(present, [group]):
+        q = F.percentile(F.col(value), [float(p) for p in probs.values()])
+        agg = present.groupBy(group).agg(q.alias("_q"), F.count(F.lit(1)).alias("_n"))
+        out = agg.select(
+            group, *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(probs)],
+            F.col("_n").alias(count_name or "_n"),
+        )
+        return out if count_name else out.drop("_n")
+    counts = present.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     targets = None
     for name, p in probs.items():
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))

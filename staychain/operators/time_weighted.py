@@ -8,28 +8,31 @@ ends the previous hold and carries no weight itself, and of readings sharing
 a time only the last in the order keeps weight. Time before the first
 reading does not count.
 
-The window is partitioned by the series key. A series is bounded by its
-window (for first-day glucose, one person's readings within 24 hours), so no
-series grows with the table.
+The next reading comes from an ordered scan per series, which runs as a
+window when every series is proven small and as a distributed scan otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staychain.functions.columns import hours_between
+from staychain.operators.ordered_scan import previous_value
 
 
 def hold_durations(
     readings: DataFrame, key: Sequence[str], time: str, value: str, window_end: str, out: str = "dt_hours"
 ) -> DataFrame:
     """Surviving readings with ``out``: hours each is held."""
-    order = Window.partitionBy(*key).orderBy(F.col(time).asc(), F.col(value).asc_nulls_first())
-    nxt = F.lead(time).over(order)
-    held = readings.withColumn(out, hours_between(F.col(time), F.coalesce(nxt, F.col(window_end))))
+    # The next reading is the previous one in the reversed order.
+    reverse = [F.col(time).desc(), F.col(value).desc_nulls_last()]
+    with_next = previous_value(readings, key, reverse, time, "_next_time")
+    held = with_next.withColumn(
+        out, hours_between(F.col(time), F.coalesce(F.col("_next_time"), F.col(window_end)))
+    ).drop("_next_time")
     return held.where(F.col(value).isNotNull() & (F.col(out) > 0))
 
 

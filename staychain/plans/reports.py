@@ -7,11 +7,12 @@ how long stays last, how often persons come back, and how the cohort looks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staychain import presets
 from staychain.functions.columns import hours_between, site_number
+from staychain.operators.ordered_scan import previous_value
 from staychain.operators.quantiles import exact_quantiles
 from staychain.plans.cohort import glucose_hold_durations, glucose_readings, merged_adult_chains, survival_cohort_of, twa_glucose
 from staychain.plans.concepts import build_concept_sets
@@ -124,11 +125,11 @@ def chain_readmission_gaps(chains: DataFrame, days: int = 30) -> DataFrame:
     """Per chain: the same person's next chain start (any site), hours to it and readmission.
 
     The next chain is the one with the smallest start strictly later than this
-    chain's start, found with a range frame over the start in microseconds.
+    chain's start: the next of the person's distinct chain starts.
     """
-    start_us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("chain_start"))
-    later = Window.partitionBy("person_id").orderBy("_start_us").rangeBetween(1, Window.unboundedFollowing)
-    nxt = chains.withColumn("_start_us", start_us).withColumn("next_chain_start", F.min("chain_start").over(later))
+    starts = chains.select("person_id", "chain_start").distinct()
+    following = previous_value(starts, ["person_id"], [F.col("chain_start").desc()], "chain_start", "next_chain_start")
+    nxt = chains.join(following, ["person_id", "chain_start"], "left")
     hours = hours_between("chain_end", "next_chain_start")
     return nxt.select(
         *KEY, "chain_end", "next_chain_start", hours.alias("hours_to_next"),
