@@ -67,23 +67,6 @@ def events_in_windows(
     return w.join(e, cond, "inner").drop("_e_entity", "_e_day")
 
 
-def windows_with_event(
-    windows: DataFrame,
-    events: DataFrame,
-    key: Sequence[str],
-    entity: str,
-    window_start: str,
-    window_end: str,
-    event_time: str,
-) -> DataFrame:
-    """Distinct window keys that contain at least one event (``start <= t < end``)."""
-    pairs = events_in_windows(
-        windows.select(*key, window_start, window_end), events.select(entity, event_time),
-        entity, window_start, window_end, event_time,
-    )
-    return pairs.select(*key).distinct()
-
-
 def windows_overlapped(
     windows: DataFrame,
     intervals: DataFrame,
