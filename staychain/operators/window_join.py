@@ -83,10 +83,21 @@ def windows_overlapped(
     least one shared day bucket; zero-length and inverted intervals included.
     """
     w = with_buckets(windows.select(*key, window_start, window_end), F.col(window_start), F.col(window_end))
+    # Clip each interval's days to its entity's overall window span: an
+    # overlapping pair meets inside that span, and a bogus far-off end then
+    # costs no extra buckets. Intervals of entities without windows drop out.
+    spans = windows.groupBy(F.col(entity).alias("_entity")).agg(
+        F.min(F.least(window_start, window_end)).alias("_span_lo"),
+        F.max(F.greatest(window_start, window_end)).alias("_span_hi"),
+    )
     i = intervals.select(
         F.col(entity).alias("_entity"), F.col(interval_start).alias("_i_start"), F.col(interval_end).alias("_i_end")
-    ).where(F.col("_i_start").isNotNull() & F.col("_i_end").isNotNull())
-    i = with_buckets(i, F.col("_i_start"), F.col("_i_end")).withColumnRenamed(BUCKET, "_i_day")
+    ).where(F.col("_i_start").isNotNull() & F.col("_i_end").isNotNull()).join(spans, "_entity")
+    lo = day_number(F.greatest(F.least("_i_start", "_i_end"), F.col("_span_lo")))
+    hi = day_number(F.least(F.greatest("_i_start", "_i_end"), F.col("_span_hi")))
+    i = i.withColumn(
+        "_i_day", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>")))
+    ).drop("_span_lo", "_span_hi")
     cond = (
         (F.col(entity) == F.col("_entity"))
         & (F.col(BUCKET) == F.col("_i_day"))

@@ -249,6 +249,43 @@ def approx_distinct_minute_counts(cdm, chains: DataFrame, rsd: float = 0.01) ->
     )
 
 
+def first_day_glucose_variability(readings: DataFrame) -> DataFrame:
+    """Per chain with a first-day glucose value: count, minimum, maximum, mean, sample SD and CV.
+
+    Variability complements the time-weighted average: two chains with the
+    same average can differ widely in swings. Null and NaN readings are left out.
+    """
+    v = F.col("value_as_number")
+    present = readings.where(v.isNotNull())
+    return present.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min(v).alias("min_glucose"),
+        F.max(v).alias("max_glucose"),
+        F.avg(v).alias("mean_glucose"),
+        F.stddev_samp(v).alias("sd_glucose"),
+    ).withColumn("cv_glucose", F.try_divide(F.col("sd_glucose"), F.col("mean_glucose")))
+
+
+def readmission_by_icu_status(chains: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Per site and intensive-care status: chains, 30-day readmissions and their percentage."""
+    joined = chains.select(*KEY, "icu_level_care").join(gaps.select(*KEY, "readmit_30d"), list(KEY))
+    return joined.groupBy("src_name", "icu_level_care").agg(
+        F.count(F.lit(1)).alias("chains"),
+        F.count_if(F.col("readmit_30d")).cast("long").alias("readmissions"),
+    ).withColumn("pct_readmitted", F.lit(100.0) * F.col("readmissions") / F.col("chains"))
+
+
+def run_first_day_glucose_variability(spark: SparkSession, source: str) -> DataFrame:
+    cdm = load_cdm(spark, source)
+    chains = materialize(chain_windows(cdm.visit_occurrence))
+    return first_day_glucose_variability(glucose_readings(chains, cdm.measurement))
+
+
+def run_readmission_by_icu_status(spark: SparkSession, source: str) -> DataFrame:
+    cdm, chains = _chain_table(spark, source)
+    return readmission_by_icu_status(chains, chain_readmission_gaps(chains))
+
+
 def _chain_table(spark: SparkSession, source: str):
     cdm = load_cdm(spark, source)
     return cdm, materialize(chain_markers(cdm, keep_key=True))
@@ -456,3 +493,24 @@ EVENT_DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(
                  ("drug_exposure", "drug_exposure_id"), ("procedure_occurrence", "procedure_occurrence_id"),
                  ("condition_occurrence", "condition_occurrence_id"), ("death", "person_id"))
 )
+
+FIRST_DAY_GLUCOSE_VARIABILITY_SQL = _with_cohort("""
+SELECT person_id, src_name, chain_id, CAST(count(*) AS BIGINT) AS readings,
+       min(value_as_number) AS min_glucose, max(value_as_number) AS max_glucose,
+       avg(value_as_number) AS mean_glucose, stddev_samp(value_as_number) AS sd_glucose,
+       stddev_samp(value_as_number) / avg(value_as_number) AS cv_glucose
+FROM readings WHERE value_as_number IS NOT NULL
+GROUP BY person_id, src_name, chain_id""")
+
+READMISSION_BY_ICU_STATUS_SQL = _with_chain_table("""
+, nxt AS (
+  SELECT a.src_name, a.icu_level_care,
+         (SELECT min(b.chain_start) FROM chain_table b
+          WHERE b.person_id = a.person_id AND b.chain_start > a.chain_start) AS next_start, a.chain_end
+  FROM chain_table a)
+SELECT src_name, icu_level_care, CAST(count(*) AS BIGINT) AS chains,
+       CAST(count(*) FILTER (WHERE (epoch_us(next_start) - epoch_us(chain_end)) / 3600000000.0 <= 720) AS BIGINT)
+         AS readmissions,
+       100.0 * count(*) FILTER (WHERE (epoch_us(next_start) - epoch_us(chain_end)) / 3600000000.0 <= 720)
+         / count(*) AS pct_readmitted
+FROM nxt GROUP BY src_name, icu_level_care""").replace("(SELECT * FROM marked)\n\n, nxt", "(SELECT * FROM marked), nxt")

@@ -86,3 +86,11 @@ def test_raising_thresholds_never_adds_icu_chains(spark, data_dir):
     counts = [chain_markers(cdm, rate_min_threshold=r, rate_raw_threshold=2 * r, min_types_threshold=t)
               .where("icu_level_care").count() for r, t in ((0.5, 4), (1.0, 6), (2.0, 8))]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_far_future_drug_end_still_overlaps_without_exploding(spark):
+    from datetime import datetime
+
+    chains = one_chain(spark, at(8), at(20))
+    far = drug(202, 301, at(9), datetime(2099, 1, 1))
+    assert drug_marker(chains, table(spark, "drug_exposure", [far]), SETS.vasopressor, SETS.iv_route).first().has_drugs

@@ -73,6 +73,8 @@ CASES = [
     (reports.run_cohort_comorbidity_prevalence, reports.COHORT_COMORBIDITY_PREVALENCE_SQL),
     (reports.run_event_duplicate_audit, reports.EVENT_DUPLICATE_AUDIT_SQL),
     (survival.run_km_survival_by_insulin, survival.KM_SURVIVAL_BY_INSULIN_SQL),
+    (reports.run_first_day_glucose_variability, reports.FIRST_DAY_GLUCOSE_VARIABILITY_SQL),
+    (reports.run_readmission_by_icu_status, reports.READMISSION_BY_ICU_STATUS_SQL),
 ]
 
 ODD = {markers.run_chain_markers, cohort.run_survival_cohort, reports.run_visit_quality_by_site,
