@@ -37,8 +37,9 @@ VOCABULARY = ("concept", "concept_ancestor")
 
 
 def _row_hashes(df: DataFrame):
+    """Two row hashes as exact decimals, so per-person sums cannot overflow however many rows."""
     cols = [F.col(c) for c in df.columns]
-    return F.hash(*cols).cast("long"), F.pmod(F.xxhash64(*cols), F.lit(1 << 40))
+    return F.hash(*cols).cast("decimal(38,0)"), F.xxhash64(*cols).cast("decimal(38,0)")
 
 
 def person_digests(cdm, tables: Sequence[str]) -> DataFrame:
@@ -65,7 +66,7 @@ def table_fingerprint(cdm, tables: Sequence[str]) -> str:
         df = cdm.table(name)
         h1, h2 = _row_hashes(df)
         row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")).first()
-        parts.append([name, row["n"], row["a"], row["b"]])
+        parts.append([name, row["n"], str(row["a"]), str(row["b"])])
     return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
 
 

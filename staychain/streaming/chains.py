@@ -28,6 +28,7 @@ from staychain.plans.cohort import glucose_hold_durations, glucose_readings, twa
 from staychain.plans.concepts import build_concept_sets
 from staychain.plans.episodes import chain_windows
 from staychain.plans.markers import chain_markers
+from staychain.operators.membership import bounded_ids
 from staychain.plans.refresh import restrict
 from staychain.session import materialize
 from staychain.sources.cdm import CdmFrames, conform, load_cdm
@@ -83,7 +84,10 @@ class StreamedResult:
     def append(self, batch: DataFrame, batch_id: int) -> None:
         for table in self.tables:
             rows = batch.where(F.col("table_name") == table).select(*CDM_SCHEMAS[table].fieldNames())
-            rows.write.mode("overwrite").parquet(f"{self.log_path(table)}/batch={batch_id:09d}")
+            # Sorted by person so that row-group statistics let later person filters skip data.
+            rows.sortWithinPartitions("person_id").write.mode("overwrite").parquet(
+                f"{self.log_path(table)}/batch={batch_id:09d}"
+            )
 
 
 def run_stream(
@@ -110,12 +114,12 @@ def run_stream(
         batch = batch.persist()
         try:
             result.append(batch, batch_id)
-            persons = batch.select("person_id").where(F.col("person_id").isNotNull()).distinct()
-            persons = materialize(persons)
+            persons = materialize(batch.select("person_id").where(F.col("person_id").isNotNull()).distinct())
         finally:
             batch.unpersist()
+        ids = bounded_ids(persons, "person_id")
         frames = CdmFrames(spark, {**static, **result.logs()})
-        fresh = build(restrict(frames, persons, person_tables))
+        fresh = build(restrict(frames, ids if ids is not None else persons, person_tables))
         stored = result.store.read("data")
         if stored is None:
             merged = fresh
