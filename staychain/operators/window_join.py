@@ -82,7 +82,8 @@ def windows_overlapped(
     Any pair meeting that condition has intersecting hulls, so it meets in at
     least one shared day bucket; zero-length and inverted intervals included.
     """
-    w = with_buckets(windows.select(*key, window_start, window_end), F.col(window_start), F.col(window_end))
+    carried = list(dict.fromkeys([entity, *key]))
+    w = with_buckets(windows.select(*carried, window_start, window_end), F.col(window_start), F.col(window_end))
     # Clip each interval's days to its entity's overall window span: an
     # overlapping pair meets inside that span, and a bogus far-off end then
     # costs no extra buckets. Intervals of entities without windows drop out.

@@ -74,8 +74,13 @@ def study_run(
     rate_raw_threshold: float = presets.RATE_RAW_THRESHOLD,
     min_types_threshold: int = presets.MIN_TYPES_THRESHOLD,
     persist_schema: str | None = None,
-) -> DataFrame:
-    """Run or resume every stage; return (output, rows) for each output written."""
+    stop_after: str | None = None,
+) -> DataFrame | None:
+    """Run or resume every stage; return (output, rows) for each output written.
+
+    ``stop_after`` ends the run after the named stage (returning None), as an
+    interrupted run would; a later call finishes the remaining stages.
+    """
     cdm = load_cdm(spark, source)
     src = source_fingerprint(spark, source)
     params = [gap_hours, rate_min_threshold, rate_raw_threshold, min_types_threshold]
@@ -84,6 +89,8 @@ def study_run(
     if not sets.done:
         write_concept_sets(cdm, f"{sets.folder}/data")
         sets.commit()
+    if stop_after == "concept_sets":
+        return None
 
     chains = Stage(spark, root, "chains", _fingerprint("chains", src, sets.fingerprint, params))
     if not chains.done:
@@ -92,17 +99,23 @@ def study_run(
                               sets=concept_sets, keep_key=True)
         table.write.mode("overwrite").parquet(f"{chains.folder}/data")
         chains.commit()
+    if stop_after == "chains":
+        return None
     chain_table = spark.read.parquet(f"{chains.folder}/data")
 
     diag = Stage(spark, root, "site_diagnostics", _fingerprint("site_diagnostics", chains.fingerprint))
     if not diag.done:
         site_diagnostics(chain_table, diag.folder)
         diag.commit()
+    if stop_after == "site_diagnostics":
+        return None
 
     thresholds = Stage(spark, root, "site_thresholds", _fingerprint("site_thresholds", chains.fingerprint))
     if not thresholds.done:
         site_threshold_reports(chain_table, thresholds.folder)
         thresholds.commit()
+    if stop_after == "site_thresholds":
+        return None
 
     if persist_schema is not None:
         persist_chains(chain_table, persist_schema)
