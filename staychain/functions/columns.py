@@ -55,14 +55,15 @@ def per_hour(count: Column | str, hours: Column | str) -> Column:
 def site_number(site_text: Column | str) -> Column:
     """The site text read as a whole number.
 
-    Surrounding spaces and leading zeros are allowed; null stays null. Any other
-    non-null text stops the job with an error, because a site that is not a
-    number means the extract is broken.
+    Surrounding spaces and leading zeros are allowed; null stays null, and a
+    whole number too large for an integer reads as null (it is no site). Any
+    other non-null text stops the job with an error, because a site that is
+    not a number means the extract is broken.
     """
     text = F.trim(_col(site_text))
     return (
         F.when(_col(site_text).isNull(), F.lit(None).cast("int"))
-        .when(text.rlike(r"^[+-]?[0-9]+$"), text.cast("int"))
+        .when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
         .otherwise(
             F.raise_error(F.concat(F.lit("site is not a whole number: '"), _col(site_text), F.lit("'"))).cast("int")
         )
