@@ -14,7 +14,7 @@ from staychain.operators.quantiles import exact_quantiles
 from staychain.plans.markers import chain_markers, chain_markers_job
 from staychain.session import materialize, work_folder
 from staychain.sources.cdm import load_cdm
-from staychain.sources.files import export_csv
+from staychain.sources.files import export_csv, read_csv
 
 THRESHOLD_PROBS = {"p50_comb": 0.5, "p75_comb": 0.75, "p90_comb": 0.9}
 RATE = "combined_min_events_per_hour"
@@ -174,9 +174,7 @@ def run_site_diagnostics_run(spark: SparkSession, source: str) -> DataFrame:
     folder = work_folder(spark, "site_diagnostics")
     chains = chain_markers_job(spark, source, output=f"{folder}/chains")
     reports = site_diagnostics(chains, folder)
-    return spark.read.schema(reports["site_summary"].schema).csv(
-        f"{folder}/site_summary", header=True, nullValue="NA"
-    ).orderBy("src_name")
+    return read_csv(spark, f"{folder}/site_summary", reports["site_summary"].schema).orderBy("src_name")
 
 
 def run_site_thresholds_run(spark: SparkSession, source: str) -> DataFrame:
@@ -184,9 +182,7 @@ def run_site_thresholds_run(spark: SparkSession, source: str) -> DataFrame:
     folder = work_folder(spark, "site_thresholds")
     chains = chain_markers_job(spark, source, output=f"{folder}/chains")
     reports = site_threshold_reports(chains, folder)
-    return spark.read.schema(reports["site_thresholds"].schema).csv(
-        f"{folder}/site_thresholds", header=True, nullValue="NA"
-    ).orderBy("src_name")
+    return read_csv(spark, f"{folder}/site_thresholds", reports["site_thresholds"].schema).orderBy("src_name")
 
 
 # Reference SQL (DuckDB) over the source tables, used to check the jobs above.

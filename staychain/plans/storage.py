@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staychain.plans.concepts import BUILD_CONCEPT_SETS_SQL, concept_set_table
 from staychain.plans.markers import chain_markers
 from staychain.session import work_folder
+from staychain.sources.versioned import VersionedTable
 from staychain.sources.cdm import Cdm, load_cdm, table_row_counts
 from staychain.sources.files import export_csv, persist_chains, read_chain_table_csv, read_csv, read_persisted_chains
 from staychain.sources.schemas import CHAIN_COLUMNS, CHAIN_TABLE_SCHEMA
@@ -17,11 +18,13 @@ def write_concept_sets(cdm: Cdm, path: str) -> DataFrame:
     """Build the three concept sets from the current vocabulary and store them as one table.
 
     Each set is a partition (``concept_set=<name>``) of the Parquet table at
-    ``path``, replaced on every run; later jobs of the run read it back.
+    ``path``, written as a new version on every run; later jobs of the run
+    read it back.
     """
     table = concept_set_table(cdm.concept, cdm.concept_ancestor)
-    table.write.mode("overwrite").partitionBy("concept_set").parquet(path)
-    return cdm.spark.read.parquet(path).select("concept_set", F.col("concept_id").cast("long"))
+    store = VersionedTable(cdm.spark, path)
+    version = store.commit({"data": table}, partition_by={"data": ["concept_set"]})
+    return store.read("data", version).select("concept_set", F.col("concept_id").cast("long"))
 
 
 def export_chain_table(chains: DataFrame, path: str) -> DataFrame:
@@ -57,9 +60,9 @@ def persist_chain_table_job(
     """Store the chain table as a catalog table and read it back; nothing when ``schema`` is None."""
     if schema is None:
         return spark.createDataFrame([], CHAIN_TABLE_SCHEMA)
-    location = f"{work_folder(spark, 'catalog')}/{schema}.db"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
-    name = persist_chains(chain_markers(load_cdm(spark, source)), schema, table)
+    folder = work_folder(spark, "catalog")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{folder}/{schema}.db'")
+    name = persist_chains(chain_markers(load_cdm(spark, source)), schema, table, location=f"{folder}/{table}")
     return read_persisted_chains(spark, name)
 
 

@@ -21,14 +21,17 @@ from staychain import presets
 from staychain.plans.cohort import merged_adult_chains, survival_cohort_of
 from staychain.plans.concepts import build_concept_sets
 from staychain.plans.diagnostics import site_diagnostics, site_threshold_reports
-from staychain.plans.markers import chain_markers
+from staychain.plans.markers import chain_markers, write_chain_table
 from staychain.plans.storage import write_concept_sets
 from staychain.session import checkpoint_root
 from staychain.sources.cdm import CDM_TABLES, load_cdm
-from staychain.sources.files import persist_chains
-from staychain.sources.versioned import MARKER, _fs, exists, write_text
+from staychain.sources.files import csv_folder, persist_chains
+from staychain.sources.versioned import MARKER, VersionedTable, _fs, exists, write_text
 
 STAGES = ("concept_sets", "chains", "site_diagnostics", "site_thresholds", "persist", "cohort")
+# Version of the stage output layout; part of every fingerprint, so outputs in an
+# older layout are never taken for finished stages.
+LAYOUT = 2
 
 
 def source_fingerprint(spark: SparkSession, source: str, tables=CDM_TABLES) -> str:
@@ -47,7 +50,7 @@ def source_fingerprint(spark: SparkSession, source: str, tables=CDM_TABLES) -> s
 
 
 def _fingerprint(*parts) -> str:
-    return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
+    return hashlib.sha256(json.dumps([LAYOUT, *parts], sort_keys=True, default=str).encode()).hexdigest()[:20]
 
 
 class Stage:
@@ -94,14 +97,14 @@ def study_run(
 
     chains = Stage(spark, root, "chains", _fingerprint("chains", src, sets.fingerprint, params))
     if not chains.done:
-        concept_sets = build_concept_sets(cdm, table=spark.read.parquet(f"{sets.folder}/data"))
+        concept_sets = build_concept_sets(cdm, table=VersionedTable(spark, f"{sets.folder}/data").read("data"))
         table = chain_markers(cdm, gap_hours, rate_min_threshold, rate_raw_threshold, min_types_threshold,
                               sets=concept_sets, keep_key=True)
-        table.write.mode("overwrite").parquet(f"{chains.folder}/data")
+        write_chain_table(table, f"{chains.folder}/data")
         chains.commit()
     if stop_after == "chains":
         return None
-    chain_table = spark.read.parquet(f"{chains.folder}/data")
+    chain_table = VersionedTable(spark, f"{chains.folder}/data").read("data")
 
     diag = Stage(spark, root, "site_diagnostics", _fingerprint("site_diagnostics", chains.fingerprint))
     if not diag.done:
@@ -123,15 +126,18 @@ def study_run(
     cohort = Stage(spark, root, "cohort", _fingerprint("cohort", src, chains.fingerprint))
     if not cohort.done:
         merged = merged_adult_chains(cdm, chain_table)
-        survival_cohort_of(merged).write.mode("overwrite").parquet(f"{cohort.folder}/data")
+        VersionedTable(spark, f"{cohort.folder}/data").commit({"data": survival_cohort_of(merged)})
         cohort.commit()
 
+    def text(path: str) -> DataFrame:
+        return spark.read.option("header", True).csv(csv_folder(spark, path))
+
     outputs = [
-        ("chains", spark.read.parquet(f"{chains.folder}/data")),
-        ("site_summary", spark.read.option("header", True).csv(f"{diag.folder}/site_summary")),
-        ("site_thresholds", spark.read.option("header", True).csv(f"{thresholds.folder}/site_thresholds")),
-        ("site_rate_histogram", spark.read.option("header", True).csv(f"{thresholds.folder}/site_rate_histogram")),
-        ("cohort", spark.read.parquet(f"{cohort.folder}/data")),
+        ("chains", chain_table),
+        ("site_summary", text(f"{diag.folder}/site_summary")),
+        ("site_thresholds", text(f"{thresholds.folder}/site_thresholds")),
+        ("site_rate_histogram", text(f"{thresholds.folder}/site_rate_histogram")),
+        ("cohort", VersionedTable(spark, f"{cohort.folder}/data").read("data")),
     ]
     out = None
     for name, df in outputs:

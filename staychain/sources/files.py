@@ -3,15 +3,22 @@
 Text files carry a header row, write nulls as ``NA`` and times as ISO text with
 microseconds, and are read back with a declared schema (never inferred), so
 64-bit ids and sub-second times survive the round trip.
+
+Writing to a location replaces what readers see there without deleting
+anything: each write is a new committed version of the location
+(``staychain.sources.versioned``), and readers take the latest one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staychain.sources.schemas import CHAIN_COLUMNS, CHAIN_TABLE_SCHEMA
+from staychain.sources.versioned import VersionedTable
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {
@@ -23,14 +30,24 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as comma-separated text with a header at ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as comma-separated text with a header as the new current output at ``path``.
+
+    Returns the folder holding the text files.
+    """
+    store = VersionedTable(df.sparkSession, path)
+    version = store.commit({"csv": df}, fmt="csv", options=CSV_OPTIONS)
+    return store.part_path("csv", version)
+
+
+def csv_folder(spark: SparkSession, path: str) -> str:
+    """The folder of the current text output at ``path`` (or ``path`` itself for plain folders)."""
+    return VersionedTable(spark, path).part_path("csv") or path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read text written by ``export_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read text written by ``export_csv`` (or any header CSV folder) with a declared schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(csv_folder(spark, path))
 
 
 def read_chain_table_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -47,14 +64,19 @@ def persist_chains(
     schema: str | None = "scratch",
     table: str = "icu_visits_with_chains",
     buckets: int | None = None,
+    location: str | None = None,
 ) -> str | None:
     """Store the chain table as a catalog table laid out for lookups.
 
     Files are partitioned by site, bucketed by person and sorted by the three
     flags inside each bucket, so selections by site prune folders, lookups by
     person read one bucket, and flag filters skip row groups by their
-    statistics. The schema is created when missing and any table of that name
-    replaced. With ``schema=None`` nothing is written and ``None`` is returned.
+    statistics. The schema is created when missing. The table is external:
+    its files go to a new version under ``location`` (default: below the
+    schema's location), and replacing an earlier table of that name swaps
+    only the catalog entry, so no files are deleted. A managed table of that
+    name is left alone and reported as an error. With ``schema=None`` nothing
+    is written and ``None`` is returned.
     """
     if schema is None:
         return None
@@ -62,12 +84,24 @@ def persist_chains(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
     name = f"`{schema}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(f"{schema}.{table}"):
+        kind = spark.catalog.getTable(f"{schema}.{table}").tableType
+        if kind != "EXTERNAL":
+            raise RuntimeError(f"{schema}.{table} exists as a {kind} table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
+    if location is None:
+        db_location = spark.sql(f"DESCRIBE SCHEMA `{schema}`").where("info_name = 'Location'").first()["info_value"]
+        location = f"{db_location.rstrip('/')}/{table}_files"
+    store = VersionedTable(spark, location)
+    numbers = store._numbers()
+    version = (numbers[-1] if numbers else 0) + 1
+    folder = f"{store.folder(version)}/attempt-{uuid.uuid4().hex[:12]}"
     (
         chains.select(*CHAIN_COLUMNS)
         .repartition(n, "person_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .format("parquet")
+        .option("path", folder)
         .partitionBy("src_name")
         .bucketBy(n, "person_id")
         .sortBy(*FLAG_COLUMNS)

@@ -1,18 +1,20 @@
-"""Versioned tables: replace a stored table so that readers see the old or the new one, never a mix.
-
-A versioned table is a folder of numbered versions (``v000001``, ...). A
-version holds one or more named Parquet parts and becomes visible only when
-its ``_COMMITTED`` marker is written, after every part. Readers take the
-highest committed version. Writers never touch an existing version, so a
-crash leaves at most an uncommitted folder that readers ignore; rewriting the
-same version number (a replayed streaming batch) replaces that uncommitted
-work.
+"""Versioned outputs: replace a stored result so readers see the old or the new one, never a mix.
+
+A versioned location is a folder of numbered versions (``v000001``, ...). A
+version's parts are written into a fresh attempt folder inside it, and the
+version becomes visible only when its ``_COMMITTED`` marker, naming the
+attempt, is written after every part. Readers take the highest committed
+version. Nothing is ever deleted or overwritten: a crashed attempt leaves an
+unreferenced folder that readers ignore, a retried write uses a new attempt,
+and writing a version that is already committed (a replayed streaming batch)
+is skipped.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +34,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (overwriting), through the cluster's file system."""
+    """Write a small new text file through the cluster's file system (never replacing one)."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -66,20 +68,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class VersionedTable:
-    """A stored table made of committed versions under ``path``."""
+    """A stored result made of committed versions under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, self.path)) if m)
+
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        out = []
-        for name in list_names(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return [v for v in self._numbers() if exists(self.spark, f"{self.folder(v)}/{MARKER}")]
 
     def current(self) -> int | None:
         v = self.versions()
@@ -88,27 +88,76 @@ class VersionedTable:
     def folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def read(self, part: str = "data", version: int | None = None) -> DataFrame | None:
-        """A part of the given (default: latest committed) version, or None when there is none."""
+    def _marker(self, version: int) -> dict:
+        return json.loads(read_text(self.spark, f"{self.folder(version)}/{MARKER}") or "{}")
+
+    def part_path(self, part: str, version: int | None = None) -> str | None:
+        """Folder of a part of the given (default: latest committed) version."""
         v = self.current() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.folder(v)}/{part}")
+        return f"{self.folder(v)}/{self._marker(v)['attempt']}/{part}"
+
+    def read(self, part: str = "data", version: int | None = None) -> DataFrame | None:
+        """A Parquet part of the given (default: latest committed) version, or None when there is none."""
+        path = self.part_path(part, version)
+        return None if path is None else self.spark.read.parquet(path)
 
     def metadata(self, version: int | None = None) -> dict:
         v = self.current() if version is None else version
-        if v is None:
-            return {}
-        return json.loads(read_text(self.spark, f"{self.folder(v)}/{MARKER}") or "{}")
-
-    def commit(self, parts: dict[str, DataFrame], metadata: dict | None = None, version: int | None = None) -> int:
-        """Write every part as a new version and mark it committed; returns the version number."""
-        v = version if version is not None else (self.current() or 0) + 1
-        folder = self.folder(v)
-        if exists(self.spark, f"{folder}/{MARKER}"):
-            # A replayed write of a committed version: the content is already there.
-            return v
+        return {} if v is None else self._marker(v).get("metadata", {})
+
+    def begin(self, version: int | None = None) -> "Attempt | None":
+        """Start writing a version (default: the next unused number); None if it is already committed."""
+        numbers = self._numbers()
+        v = version if version is not None else (numbers[-1] if numbers else 0) + 1
+        if exists(self.spark, f"{self.folder(v)}/{MARKER}"):
+            return None
+        return Attempt(self, v)
+
+    def commit(
+        self,
+        parts: dict[str, DataFrame],
+        metadata: dict | None = None,
+        version: int | None = None,
+        fmt: str = "parquet",
+        options: dict | None = None,
+        partition_by: dict[str, list[str]] | None = None,
+    ) -> int:
+        """Write every part into a new attempt of a version and mark it committed; returns the version.
+
+        Without ``version`` the next unused number is taken. A version that is
+        already committed is left as it is.
+        """
+        attempt = self.begin(version)
+        if attempt is None:
+            return version
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        write_text(self.spark, f"{folder}/{MARKER}", json.dumps(metadata or {}))
-        return v
+            attempt.write(name, df, fmt, options, (partition_by or {}).get(name))
+        return attempt.commit(metadata)
+
+
+class Attempt:
+    """One attempt at writing a version: parts go into its own folder until it is committed."""
+
+    def __init__(self, table: VersionedTable, version: int):
+        self.table = table
+        self.version = version
+        self.name = f"attempt-{uuid.uuid4().hex[:12]}"
+        self.folder = f"{table.folder(version)}/{self.name}"
+
+    def path(self, part: str) -> str:
+        return f"{self.folder}/{part}"
+
+    def write(self, part: str, df: DataFrame, fmt: str = "parquet", options: dict | None = None,
+              partition_by: list[str] | None = None) -> str:
+        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(self.path(part))
+        return self.path(part)
+
+    def commit(self, metadata: dict | None = None) -> int:
+        marker = json.dumps({"attempt": self.name, "metadata": metadata or {}})
+        write_text(self.table.spark, f"{self.table.folder(self.version)}/{MARKER}", marker)
+        return self.version

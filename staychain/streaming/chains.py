@@ -4,12 +4,13 @@ Source tables arrive as files in a landing folder per table. One streaming
 query reads every streamed table (their rows are unioned into one wide
 frame tagged with the table name) and, for each micro-batch:
 
-1. appends the batch's rows of each table to that table's log, in a folder
-   named by the batch id, so a replayed batch overwrites its own files;
+1. writes the batch's rows of each table as log parts of the version
+   numbered after the batch;
 2. finds the persons the batch touches;
-3. recomputes the result for those persons from the complete logs and
-   commits it, with the stored rows of every other person, as the version
-   numbered after the batch (a replay finds it committed and skips it).
+3. recomputes the result for those persons from all logs so far and writes
+   it, with the stored rows of every other person, into the same version,
+   which is then committed. A replayed batch whose version is committed is
+   skipped; one that was cut short starts a fresh attempt.
 
 A late row can merge, split or renumber a person's chains, so the person's
 rows are recomputed and replaced, never appended. Progress lives in the
@@ -33,7 +34,7 @@ from staychain.plans.refresh import restrict
 from staychain.session import materialize
 from staychain.sources.cdm import CdmFrames, conform, load_cdm
 from staychain.sources.schemas import CDM_SCHEMAS
-from staychain.sources.versioned import VersionedTable, exists
+from staychain.sources.versioned import Attempt, VersionedTable
 
 
 def _raw_schema(spark: SparkSession, folder: str, table: str):
@@ -60,34 +61,41 @@ def stream_tables(spark: SparkSession, landing: dict[str, str], max_files: int =
 
 
 class StreamedResult:
-    """The stored result of a streaming job: table logs plus a versioned result table."""
+    """The stored result of a streaming job: one committed version per micro-batch.
+
+    Each version holds the batch's rows of every streamed table (its log
+    parts) and the whole result after the batch; the logs of all committed
+    versions together are every row processed so far.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str]):
         self.spark = spark
-        self.folder = folder.rstrip("/")
         self.tables = tuple(tables)
-        self.store = VersionedTable(spark, f"{self.folder}/result")
-
-    def log_path(self, table: str) -> str:
-        return f"{self.folder}/log/{table}"
-
-    def logs(self) -> dict[str, DataFrame]:
+        self.store = VersionedTable(spark, f"{folder.rstrip('/')}/result")
+        self._committed: dict[int, str] = {}
+
+    def log_paths(self, table: str) -> list[str]:
+        paths = []
+        for v in self.store.versions():
+            if v not in self._committed:
+                self._committed[v] = self.store.part_path("", v).rstrip("/")
+            paths.append(f"{self._committed[v]}/log_{table}")
+        return paths
+
+    def logs(self, attempt: Attempt | None = None) -> dict[str, DataFrame]:
+        """Every processed row of each table, with the rows of an uncommitted attempt added."""
         out = {}
         for table in self.tables:
+            paths = self.log_paths(table) + ([attempt.path(f"log_{table}")] if attempt else [])
             schema = CDM_SCHEMAS[table]
-            if exists(self.spark, self.log_path(table)):
-                out[table] = self.spark.read.schema(schema).parquet(f"{self.log_path(table)}/batch=*")
-            else:
-                out[table] = self.spark.createDataFrame([], schema)
+            out[table] = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
         return out
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
+    def append(self, attempt: Attempt, batch: DataFrame) -> None:
         for table in self.tables:
             rows = batch.where(F.col("table_name") == table).select(*CDM_SCHEMAS[table].fieldNames())
             # Sorted by person so that row-group statistics let later person filters skip data.
-            rows.sortWithinPartitions("person_id").write.mode("overwrite").parquet(
-                f"{self.log_path(table)}/batch={batch_id:09d}"
-            )
+            attempt.write(f"log_{table}", rows.sortWithinPartitions("person_id"))
 
 
 def run_stream(
@@ -108,24 +116,25 @@ def run_stream(
     person_tables = [t for t in landing if "person_id" in CDM_SCHEMAS[t].fieldNames()]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if result.store.current() is not None and result.store.current() >= version:
+        attempt = result.store.begin(batch_id + 1)
+        if attempt is None:
             return
         batch = batch.persist()
         try:
-            result.append(batch, batch_id)
+            result.append(attempt, batch)
             persons = materialize(batch.select("person_id").where(F.col("person_id").isNotNull()).distinct())
         finally:
             batch.unpersist()
         ids = bounded_ids(persons, "person_id")
-        frames = CdmFrames(spark, {**static, **result.logs()})
+        frames = CdmFrames(spark, {**static, **result.logs(attempt)})
         fresh = build(restrict(frames, ids if ids is not None else persons, person_tables))
         stored = result.store.read("data")
         if stored is None:
             merged = fresh
         else:
             merged = stored.join(persons, "person_id", "left_anti").unionByName(fresh.select(*stored.columns))
-        result.store.commit({"data": merged}, {"batch": batch_id}, version=version)
+        attempt.write("data", merged)
+        attempt.commit({"batch": batch_id})
 
     query = (
         stream_tables(spark, landing)

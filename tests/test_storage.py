@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 from datetime import datetime
 
 from pyspark.sql import Row
 
 from staychain.sources.cdm import SchemaMismatch, read_cdm_table
-from staychain.sources.files import export_csv, persist_chains, read_chain_table_csv, read_persisted_chains
+from staychain.sources.files import csv_folder, export_csv, persist_chains, read_chain_table_csv, read_persisted_chains
 from staychain.sources.schemas import CHAIN_COLUMNS, CHAIN_TABLE_SCHEMA
 from staychain.sources.versioned import VersionedTable
 
@@ -38,8 +39,10 @@ def test_csv_round_trip_keeps_ids_times_and_nulls(spark):
     row = back[0]
     assert (row.person_id, row.chain_start, row.hospital_los_hours, row.icu_by_monitoring, row.chain_id) == (
         BIG, T0, 0.1 + 0.2, None, 7)
-    assert open(next(p for p in __import__("glob").glob(path + "/*.csv"))).readline().strip().split(",") == list(
-        CHAIN_COLUMNS)
+    folder = csv_folder(spark, path)
+    header = open(next(p for p in glob.glob(folder + "/*.csv"))).readline().strip().split(",")
+    assert header == list(CHAIN_COLUMNS)
+    assert len(VersionedTable(spark, path).versions()) == 2
 
 
 def test_catalog_table_round_trip(spark):
@@ -47,6 +50,8 @@ def test_catalog_table_round_trip(spark):
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS test_scratch LOCATION '{location}/test_scratch.db'")
     name = persist_chains(chain_rows(spark), "test_scratch", "chains")
     assert read_persisted_chains(spark, name).collect() == chain_rows(spark).collect()
+    again = persist_chains(chain_rows(spark), "test_scratch", "chains")
+    assert read_persisted_chains(spark, again).collect() == chain_rows(spark).collect()
     assert persist_chains(chain_rows(spark), None) is None
 
 
