@@ -146,26 +146,32 @@ def _chain_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_earliest_icu_chains(spark: SparkSession, source: str) -> DataFrame:
+    """The ten intensive chains that started first, for a quick look."""
     return earliest_icu_chains(_chain_table(spark, source))
 
 
 def run_reason_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Totals of chains flagged by each intensive-care reason and overall."""
     return reason_totals(_chain_table(spark, source))
 
 
 def run_site_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per site: chains, flag counts and intensive-care percentages."""
     return site_summary(_chain_table(spark, source))
 
 
 def run_site_thresholds(spark: SparkSession, source: str) -> DataFrame:
+    """Per site: exact 50th, 75th and 90th percentiles of the combined monitoring rate."""
     return site_thresholds(_chain_table(spark, source))
 
 
 def run_approx_site_thresholds(spark: SparkSession, source: str) -> DataFrame:
+    """Per site: sketch-based percentiles of the combined monitoring rate for very large inputs."""
     return approx_site_thresholds(_chain_table(spark, source))
 
 
 def run_site_rate_histogram(spark: SparkSession, source: str) -> DataFrame:
+    """Per site: chain counts in 60 combined-rate bins shared by all sites."""
     return site_rate_histogram(_chain_table(spark, source))
 
 

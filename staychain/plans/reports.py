@@ -276,12 +276,14 @@ def readmission_by_icu_status(chains: DataFrame, gaps: DataFrame) -> DataFrame:
 
 
 def run_first_day_glucose_variability(spark: SparkSession, source: str) -> DataFrame:
+    """Per chain: spread of first-day glucose readings."""
     cdm = load_cdm(spark, source)
     chains = materialize(chain_windows(cdm.visit_occurrence))
     return first_day_glucose_variability(glucose_readings(chains, cdm.measurement))
 
 
 def run_readmission_by_icu_status(spark: SparkSession, source: str) -> DataFrame:
+    """Per site and intensive-care status: 30-day readmission rate."""
     cdm, chains = _chain_table(spark, source)
     return readmission_by_icu_status(chains, chain_readmission_gaps(chains))
 
@@ -292,41 +294,50 @@ def _chain_table(spark: SparkSession, source: str):
 
 
 def run_gap_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+    """Chain, multi-visit and intensive counts for eight visit gaps."""
     return gap_sensitivity(load_cdm(spark, source))
 
 
 def run_threshold_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+    """Monitoring and intensive chain counts over a grid of thresholds."""
     cdm = load_cdm(spark, source)
     chains = materialize(chain_windows(cdm.visit_occurrence))
     return threshold_sensitivity(chain_evidence(cdm, chains, build_concept_sets(cdm)))
 
 
 def run_site_adjusted_icu_flags(spark: SparkSession, source: str) -> DataFrame:
+    """Intensive care judged against each site's own 75th-percentile rate."""
     return site_adjusted_icu_flags(_chain_table(spark, source)[1])
 
 
 def run_visit_quality_by_site(spark: SparkSession, source: str) -> DataFrame:
+    """Per site value: visit counts and why visits are unusable for chaining."""
     return visit_quality_by_site(load_cdm(spark, source).visit_occurrence)
 
 
 def run_site_los_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Per site: distribution of chain length of stay."""
     cdm = load_cdm(spark, source)
     return site_los_quantiles(materialize(chain_windows(cdm.visit_occurrence)))
 
 
 def run_chain_readmission_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Per chain: time to the person's next chain and 30-day readmission."""
     return chain_readmission_gaps(chain_windows(load_cdm(spark, source).visit_occurrence))
 
 
 def run_site_month_icu_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly intensive-care chain counts per site."""
     return site_month_icu_trend(_chain_table(spark, source)[1])
 
 
 def run_person_icu_history(spark: SparkSession, source: str) -> DataFrame:
+    """Per person: chains, intensive chains, sites and total time in hospital."""
     return person_icu_history(_chain_table(spark, source)[1])
 
 
 def run_glucose_category_by_site(spark: SparkSession, source: str) -> DataFrame:
+    """Per site: chains by glucose category, chains without glucose included."""
     cdm = load_cdm(spark, source)
     chains = materialize(chain_windows(cdm.visit_occurrence))
     return glucose_category_by_site(chains, twa_glucose(glucose_hold_durations(glucose_readings(chains, cdm.measurement))))
@@ -338,19 +349,23 @@ def _cohort(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_cohort_baseline_by_insulin(spark: SparkSession, source: str) -> DataFrame:
+    """Baseline characteristics of the cohort by first-day insulin exposure."""
     return cohort_baseline_by_insulin(_cohort(spark, source))
 
 
 def run_cohort_comorbidity_prevalence(spark: SparkSession, source: str) -> DataFrame:
+    """How common each comorbidity is in the cohort."""
     return cohort_comorbidity_prevalence(_cohort(spark, source))
 
 
 def run_event_duplicate_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Per event table: rows, distinct rows and ids found on more than one row."""
     load_cdm(spark, source)
     return event_duplicate_audit(spark, source)
 
 
 def run_approx_distinct_minute_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Per chain: estimated distinct measurement and observation minutes."""
     cdm = load_cdm(spark, source)
     return approx_distinct_minute_counts(cdm, materialize(chain_windows(cdm.visit_occurrence)))
 

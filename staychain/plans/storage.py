@@ -34,15 +34,18 @@ def export_chain_table(chains: DataFrame, path: str) -> DataFrame:
 
 
 def run_load_cdm_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Load the ten source tables with declared schemas and count their rows."""
     return table_row_counts(spark, source)
 
 
 def run_build_concept_sets(spark: SparkSession, source: str) -> DataFrame:
+    """Build the three concept sets and store them as one table."""
     cdm = load_cdm(spark, source)
     return write_concept_sets(cdm, f"{work_folder(spark, 'concept_sets')}/concept_sets")
 
 
 def run_export_chain_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Write the chain table as header CSV and read it back with its types."""
     chains = chain_markers(load_cdm(spark, source))
     return export_chain_table(chains, f"{work_folder(spark, 'export')}/chains_csv")
 
@@ -67,6 +70,7 @@ def persist_chain_table_job(
 
 
 def run_persist_chain_table(spark: SparkSession, source: str) -> DataFrame:
+    """Store the chain table as a catalog table laid out for lookups and read it back."""
     return persist_chain_table_job(spark, source)
 
 
