@@ -122,14 +122,15 @@ def site_rate_histogram(chains: DataFrame, bins: int = 60, value: str = RATE) ->
 
 
 def site_diagnostics(chains: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the site summary as a file with a header and return it with its side reports."""
-    summary = site_summary(chains)
-    export_csv(summary, f"{output}/site_summary")
-    return {
-        "site_summary": summary,
+    """Write the site summary and its two side reports (peek, reason totals) as header CSV."""
+    reports = {
+        "site_summary": site_summary(chains),
         "earliest_icu_chains": earliest_icu_chains(chains),
         "reason_totals": reason_totals(chains),
     }
+    for name, df in reports.items():
+        export_csv(df, f"{output}/{name}")
+    return reports
 
 
 def site_threshold_reports(chains: DataFrame, output: str) -> dict[str, DataFrame]:
