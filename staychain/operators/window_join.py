@@ -106,3 +106,41 @@ def windows_overlapped(
         & (F.col("_i_end") >= F.col(window_start))
     )
     return w.join(i, cond, "left_semi").select(*key).distinct()
+
+
+def intervals_in_windows(
+    windows: DataFrame,
+    intervals: DataFrame,
+    key: Sequence[str],
+    entity: str,
+    window_start: str,
+    window_end: str,
+    interval_start: str,
+    interval_end: str,
+) -> DataFrame:
+    """Distinct (window key, interval start, interval end) with ``i_start < w_end AND i_end >= w_start``.
+
+    The pair form of ``windows_overlapped``: windows keep their key and
+    bounds, intervals are identified by their bounds (copies coincide).
+    """
+    carried = list(dict.fromkeys([entity, *key]))
+    w = with_buckets(windows.select(*carried, window_start, window_end), F.col(window_start), F.col(window_end))
+    spans = windows.groupBy(F.col(entity).alias("_entity")).agg(
+        F.min(F.least(window_start, window_end)).alias("_span_lo"),
+        F.max(F.greatest(window_start, window_end)).alias("_span_hi"),
+    )
+    i = intervals.select(
+        F.col(entity).alias("_entity"), F.col(interval_start).alias("_i_start"), F.col(interval_end).alias("_i_end")
+    ).where(F.col("_i_start").isNotNull() & F.col("_i_end").isNotNull()).join(spans, "_entity")
+    lo = day_number(F.greatest(F.least("_i_start", "_i_end"), F.col("_span_lo")))
+    hi = day_number(F.least(F.greatest("_i_start", "_i_end"), F.col("_span_hi")))
+    i = i.withColumn(
+        "_i_day", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>")))
+    ).drop("_span_lo", "_span_hi")
+    cond = (
+        (F.col(entity) == F.col("_entity"))
+        & (F.col(BUCKET) == F.col("_i_day"))
+        & (F.col("_i_start") < F.col(window_end))
+        & (F.col("_i_end") >= F.col(window_start))
+    )
+    return w.join(i, cond, "inner").select(*key, window_start, window_end, "_i_start", "_i_end").distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staychain import presets
 from staychain.functions.columns import hours_between, site_number
-from staychain.operators.ordered_scan import previous_value
+from staychain.operators.ordered_scan import previous_value, running_max, running_total_by_key
 from staychain.operators.quantiles import exact_quantiles
 from staychain.plans.cohort import glucose_hold_durations, glucose_readings, merged_adult_chains, survival_cohort_of, twa_glucose
 from staychain.plans.concepts import build_concept_sets
@@ -288,6 +288,48 @@ def run_readmission_by_icu_status(spark: SparkSession, source: str) -> DataFrame
     return readmission_by_icu_status(chains, chain_readmission_gaps(chains))
 
 
+def vasopressor_exposure_hours(chains: DataFrame, drugs: DataFrame, drug_ids, route_ids) -> DataFrame:
+    """Per chain: hours of IV vasopressor exposure inside the chain window, overlaps counted once.
+
+    Each overlapping exposure is clipped to [chain_start, chain_end); the
+    clipped intervals are merged where they overlap or touch (a running
+    maximum of ends along starts), and the merged lengths are summed. Chains
+    without exposure get 0.
+    """
+    from staychain.operators.window_join import intervals_in_windows
+    from staychain.plans.markers import drug_intervals
+
+    pairs = intervals_in_windows(
+        chains.select(*KEY, "chain_start", "chain_end"), drug_intervals(drugs, drug_ids, route_ids),
+        KEY, "person_id", "chain_start", "chain_end", "drug_start", "drug_end",
+    )
+    clipped = pairs.select(
+        *KEY,
+        F.greatest("_i_start", "chain_start").alias("s"),
+        F.least("_i_end", "chain_end").alias("e"),
+    ).where(F.col("e") > F.col("s"))
+    order = ["s", "e"]
+    ends = running_max(clipped, list(KEY), order, "e", "_max_e")
+    prior = previous_value(ends, list(KEY), order, "_max_e", "_prev_max")
+    starts = prior.withColumn(
+        "_new", F.when(F.col("_prev_max").isNull() | (F.col("s") > F.col("_prev_max")), 1).otherwise(0)
+    ).withColumn("_seq", F.struct(*order))
+    segments = running_total_by_key(starts, list(KEY), "_seq", "_new", "_segment")
+    merged = segments.groupBy(*KEY, "_segment").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    hours = merged.groupBy(*KEY).agg(F.sum(hours_between("s", "e")).alias("_h"))
+    return chains.select(*KEY).join(hours, list(KEY), "left").select(
+        *KEY, F.coalesce("_h", F.lit(0.0)).alias("vasopressor_hours")
+    )
+
+
+def run_vasopressor_exposure_hours(spark: SparkSession, source: str) -> DataFrame:
+    """Per chain: hours of IV vasopressor exposure inside the chain window."""
+    cdm = load_cdm(spark, source)
+    chains = materialize(chain_windows(cdm.visit_occurrence))
+    sets = build_concept_sets(cdm)
+    return vasopressor_exposure_hours(chains, cdm.drug_exposure, sets.vasopressor, sets.iv_route)
+
+
 def _chain_table(spark: SparkSession, source: str):
     cdm = load_cdm(spark, source)
     return cdm, materialize(chain_markers(cdm, keep_key=True))
@@ -529,3 +571,38 @@ SELECT src_name, icu_level_care, CAST(count(*) AS BIGINT) AS chains,
        100.0 * count(*) FILTER (WHERE (epoch_us(next_start) - epoch_us(chain_end)) / 3600000000.0 <= 720)
          / count(*) AS pct_readmitted
 FROM nxt GROUP BY src_name, icu_level_care""").replace("(SELECT * FROM marked)\n\n, nxt", "(SELECT * FROM marked), nxt")
+
+VASOPRESSOR_EXPOSURE_HOURS_SQL = _with_cohort("""
+, pairs AS (
+  SELECT DISTINCT c.person_id, c.src_name, c.chain_id,
+         greatest(coalesce(d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)), c.chain_start) AS s,
+         least(coalesce(d.drug_exposure_end_datetime, CAST(d.drug_exposure_end_date AS TIMESTAMP),
+                        d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)), c.chain_end) AS e
+  FROM chains c JOIN drug_exposure d ON d.person_id = c.person_id
+  WHERE d.drug_concept_id IN (SELECT concept_id FROM vasopressor_set)
+    AND d.route_concept_id IN (SELECT concept_id FROM iv_route_set)
+    AND coalesce(d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)) < c.chain_end
+    AND coalesce(d.drug_exposure_end_datetime, CAST(d.drug_exposure_end_date AS TIMESTAMP),
+                 d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)) >= c.chain_start
+),
+clipped AS (SELECT * FROM pairs WHERE e > s),
+flagged AS (
+  SELECT *, CASE WHEN max(e) OVER (PARTITION BY person_id, src_name, chain_id ORDER BY s, e
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
+                   OR s > max(e) OVER (PARTITION BY person_id, src_name, chain_id ORDER BY s, e
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              THEN 1 ELSE 0 END AS new_segment
+  FROM clipped
+),
+segmented AS (
+  SELECT *, sum(new_segment) OVER (PARTITION BY person_id, src_name, chain_id ORDER BY s, e
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment
+  FROM flagged
+),
+hours AS (
+  SELECT person_id, src_name, chain_id, sum((epoch_us(e) - epoch_us(s)) / 3600000000.0) AS h
+  FROM (SELECT person_id, src_name, chain_id, segment, min(s) AS s, max(e) AS e FROM segmented GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT c.person_id, c.src_name, c.chain_id, coalesce(h.h, 0.0) AS vasopressor_hours
+FROM chains c LEFT JOIN hours h USING (person_id, src_name, chain_id)""").replace(")\n\n, pairs", "), pairs")

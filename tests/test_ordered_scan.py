@@ -58,6 +58,7 @@ SCAN_CASES = [
     (reports.run_chain_readmission_gaps, reports.CHAIN_READMISSION_GAPS_SQL),
     (reports.run_site_los_quantiles, reports.SITE_LOS_QUANTILES_SQL),
     (reports.run_gap_sensitivity, reports.GAP_SENSITIVITY_SQL),
+    (reports.run_vasopressor_exposure_hours, reports.VASOPRESSOR_EXPOSURE_HOURS_SQL),
 ]
 
 

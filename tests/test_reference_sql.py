@@ -75,10 +75,12 @@ CASES = [
     (survival.run_km_survival_by_insulin, survival.KM_SURVIVAL_BY_INSULIN_SQL),
     (reports.run_first_day_glucose_variability, reports.FIRST_DAY_GLUCOSE_VARIABILITY_SQL),
     (reports.run_readmission_by_icu_status, reports.READMISSION_BY_ICU_STATUS_SQL),
+    (reports.run_vasopressor_exposure_hours, reports.VASOPRESSOR_EXPOSURE_HOURS_SQL),
 ]
 
 ODD = {markers.run_chain_markers, cohort.run_survival_cohort, reports.run_visit_quality_by_site,
-       reports.run_event_duplicate_audit, cohort.run_glucose_hold_durations, cohort.run_survival_outcome}
+       reports.run_event_duplicate_audit, cohort.run_glucose_hold_durations, cohort.run_survival_outcome,
+       reports.run_vasopressor_exposure_hours}
 
 
 def compare(spark, run, sql, source):
