@@ -330,6 +330,30 @@ def run_vasopressor_exposure_hours(spark: SparkSession, source: str) -> DataFram
     return vasopressor_exposure_hours(chains, cdm.drug_exposure, sets.vasopressor, sets.iv_route)
 
 
+def cohort_glucose_by_insulin(cohort: DataFrame) -> DataFrame:
+    """Cohort rows by first-day insulin category and glucose category, in category order.
+
+    The cross-table behind the exposure model: how first-day glucose control
+    is distributed within each insulin exposure level.
+    """
+    from staychain.functions.columns import level_position
+
+    counts = cohort.groupBy("insulin_adm_cat_24h", "glucose_category_twa").agg(F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy("insulin_adm_cat_24h").agg(F.sum("rows").alias("_total"))
+    return counts.join(totals, "insulin_adm_cat_24h").select(
+        "insulin_adm_cat_24h", "glucose_category_twa", "rows",
+        (F.lit(100.0) * F.col("rows") / F.col("_total")).alias("pct_of_insulin_category"),
+    ).orderBy(
+        level_position("insulin_adm_cat_24h", presets.INSULIN_LEVELS),
+        level_position("glucose_category_twa", presets.GLUCOSE_LEVELS),
+    )
+
+
+def run_cohort_glucose_by_insulin(spark: SparkSession, source: str) -> DataFrame:
+    """Cohort rows by first-day insulin category and glucose category."""
+    return cohort_glucose_by_insulin(_cohort(spark, source))
+
+
 def _chain_table(spark: SparkSession, source: str):
     cdm = load_cdm(spark, source)
     return cdm, materialize(chain_markers(cdm, keep_key=True))
@@ -606,3 +630,10 @@ hours AS (
 )
 SELECT c.person_id, c.src_name, c.chain_id, coalesce(h.h, 0.0) AS vasopressor_hours
 FROM chains c LEFT JOIN hours h USING (person_id, src_name, chain_id)""").replace(")\n\n, pairs", "), pairs")
+
+COHORT_GLUCOSE_BY_INSULIN_SQL = _with_cohort("""
+SELECT insulin_adm_cat_24h, glucose_category_twa, CAST(count(*) AS BIGINT) AS rows,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY insulin_adm_cat_24h) AS pct_of_insulin_category
+FROM cohort GROUP BY 1, 2
+ORDER BY list_position(['0', '1-2', '3-5', '6-10', '>10'], insulin_adm_cat_24h),
+         list_position(['Normal', 'Hypoglycemic', 'Hyperglycemic'], glucose_category_twa)""")

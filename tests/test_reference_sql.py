@@ -76,6 +76,7 @@ CASES = [
     (reports.run_first_day_glucose_variability, reports.FIRST_DAY_GLUCOSE_VARIABILITY_SQL),
     (reports.run_readmission_by_icu_status, reports.READMISSION_BY_ICU_STATUS_SQL),
     (reports.run_vasopressor_exposure_hours, reports.VASOPRESSOR_EXPOSURE_HOURS_SQL),
+    (reports.run_cohort_glucose_by_insulin, reports.COHORT_GLUCOSE_BY_INSULIN_SQL),
 ]
 
 ODD = {markers.run_chain_markers, cohort.run_survival_cohort, reports.run_visit_quality_by_site,
