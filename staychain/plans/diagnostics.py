@@ -142,23 +142,25 @@ def site_threshold_reports(chains: DataFrame, output: str) -> dict[str, DataFram
     return {"site_thresholds": thresholds, "site_rate_histogram": histogram}
 
 
-def _chain_table(spark: SparkSession, source: str) -> DataFrame:
-    return materialize(chain_markers(load_cdm(spark, source)))
+def _chain_table(spark: SparkSession, source: str, shared: bool = True) -> DataFrame:
+    """The chain table; stored once when several branches of the report read it."""
+    table = chain_markers(load_cdm(spark, source))
+    return materialize(table) if shared else table
 
 
 def run_earliest_icu_chains(spark: SparkSession, source: str) -> DataFrame:
     """The ten intensive chains that started first, for a quick look."""
-    return earliest_icu_chains(_chain_table(spark, source))
+    return earliest_icu_chains(_chain_table(spark, source, shared=False))
 
 
 def run_reason_totals(spark: SparkSession, source: str) -> DataFrame:
     """Totals of chains flagged by each intensive-care reason and overall."""
-    return reason_totals(_chain_table(spark, source))
+    return reason_totals(_chain_table(spark, source, shared=False))
 
 
 def run_site_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per site: chains, flag counts and intensive-care percentages."""
-    return site_summary(_chain_table(spark, source))
+    return site_summary(_chain_table(spark, source, shared=False))
 
 
 def run_site_thresholds(spark: SparkSession, source: str) -> DataFrame:
@@ -168,7 +170,7 @@ def run_site_thresholds(spark: SparkSession, source: str) -> DataFrame:
 
 def run_approx_site_thresholds(spark: SparkSession, source: str) -> DataFrame:
     """Per site: sketch-based percentiles of the combined monitoring rate for very large inputs."""
-    return approx_site_thresholds(_chain_table(spark, source))
+    return approx_site_thresholds(_chain_table(spark, source, shared=False))
 
 
 def run_site_rate_histogram(spark: SparkSession, source: str) -> DataFrame:

@@ -354,9 +354,11 @@ def run_cohort_glucose_by_insulin(spark: SparkSession, source: str) -> DataFrame
     return cohort_glucose_by_insulin(_cohort(spark, source))
 
 
-def _chain_table(spark: SparkSession, source: str):
+def _chain_table(spark: SparkSession, source: str, shared: bool = True):
+    """The chain table with its key; stored once when several branches of the report read it."""
     cdm = load_cdm(spark, source)
-    return cdm, materialize(chain_markers(cdm, keep_key=True))
+    table = chain_markers(cdm, keep_key=True)
+    return cdm, (materialize(table) if shared else table)
 
 
 def run_gap_sensitivity(spark: SparkSession, source: str) -> DataFrame:
@@ -394,12 +396,12 @@ def run_chain_readmission_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 def run_site_month_icu_trend(spark: SparkSession, source: str) -> DataFrame:
     """Monthly intensive-care chain counts per site."""
-    return site_month_icu_trend(_chain_table(spark, source)[1])
+    return site_month_icu_trend(_chain_table(spark, source, shared=False)[1])
 
 
 def run_person_icu_history(spark: SparkSession, source: str) -> DataFrame:
     """Per person: chains, intensive chains, sites and total time in hospital."""
-    return person_icu_history(_chain_table(spark, source)[1])
+    return person_icu_history(_chain_table(spark, source, shared=False)[1])
 
 
 def run_glucose_category_by_site(spark: SparkSession, source: str) -> DataFrame:
