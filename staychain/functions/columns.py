@@ -70,6 +70,19 @@ def site_number(site_text: Column | str) -> Column:
     )
 
 
+def site_checked(site_text: Column | str, keep: Column) -> Column:
+    """``keep`` for rows whose site text is null or a whole number; any other text stops the job.
+
+    One CASE expression, so the check cannot be skipped: no part of it is
+    pushed into the scan, and every row's site text is validated before
+    ``keep`` can drop the row.
+    """
+    text = F.trim(_col(site_text))
+    bad = _col(site_text).isNotNull() & ~text.rlike(r"^[+-]?[0-9]+$")
+    message = F.concat(F.lit("site is not a whole number: '"), _col(site_text), F.lit("'"))
+    return F.when(bad, F.raise_error(message).cast("boolean")).otherwise(keep)
+
+
 def band(value: Column | str, edges: Sequence[tuple[float | None, str]], otherwise: str | None = None) -> Column:
     """Ordered banding: the label of the first edge with ``value <= edge``.
 
