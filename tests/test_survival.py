@@ -80,3 +80,26 @@ def test_cox_matches_brute_force_breslow(spark):
         assert got.loc[term, "coef"] == pytest.approx(beta[i], rel=1e-6, abs=1e-8)
         assert got.loc[term, "se"] == pytest.approx(se[i], rel=1e-6)
         assert got.loc[term, "hazard_ratio"] == pytest.approx(np.exp(beta[i]), rel=1e-6)
+
+
+def test_survival_models_on_the_distributed_path(spark, monkeypatch):
+    from staychain.operators import ordered_scan
+
+    monkeypatch.setattr(ordered_scan, "MAX_GROUP_ROWS", 0)
+    pdf = small_cohort(seed=5, n=150)
+    window = kaplan_meier(spark.createDataFrame(pdf)).toPandas()
+    sub = pdf[pdf.sex.notna()]
+    x = np.column_stack([(sub.insulin_bin == "1").astype(float), sub.age.astype(float),
+                         (sub.sex == "Male").astype(float), sub.comorbidity_score.astype(float)])
+    beta, _ = breslow_newton(x - x.mean(0), sub.survival_time.to_numpy(), sub.status.to_numpy())
+    got = cox_model(spark.createDataFrame(pdf)).toPandas().set_index("term")
+    for i, term in enumerate(COX_TERMS):
+        assert got.loc[term, "coef"] == pytest.approx(beta[i], rel=1e-6, abs=1e-8)
+    for g, part in pdf.groupby("insulin_bin"):
+        s = 1.0
+        for t in sorted(part.loc[part.status == 1, "survival_time"].unique()):
+            n = (part.survival_time >= t).sum()
+            d = ((part.survival_time == t) & (part.status == 1)).sum()
+            s *= 1 - d / n
+            row = window[(window.insulin_bin == g) & (window.survival_time == t)].iloc[0]
+            assert row.survival == pytest.approx(s, rel=1e-9)
