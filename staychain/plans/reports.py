@@ -21,7 +21,6 @@ from staychain.plans.episodes import KEY, chain_windows, chain_windows_by_gap
 from staychain.plans.markers import (
     chain_evidence,
     chain_markers,
-    monitoring_rule,
     raw_rate_rule,
     with_icu_flags,
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staychain.plans.concepts import BUILD_CONCEPT_SETS_SQL, concept_set_table
+from staychain.plans.concepts import concept_set_table
 from staychain.plans.markers import chain_markers
 from staychain.session import work_folder
 from staychain.sources.versioned import VersionedTable
