@@ -353,6 +353,29 @@ def run_cohort_glucose_by_insulin(spark: SparkSession, source: str) -> DataFrame
     return cohort_glucose_by_insulin(_cohort(spark, source))
 
 
+def site_monitoring_mix(chains: DataFrame) -> DataFrame:
+    """Per site: which source drives each chain's combined monitoring rate.
+
+    The combined rate is the larger of the measurement-minute and the
+    charted-observation-minute rates; a chain is measurement-driven when the
+    measurement rate is at least the observation rate and positive,
+    observation-driven when the observation rate is larger, and unmonitored
+    when both are 0.
+    """
+    m, o = F.col("meas_min_events_per_hour"), F.col("obs_min_events_per_hour")
+    return chains.groupBy("src_name").agg(
+        F.count(F.lit(1)).alias("chains"),
+        F.count_if((m >= o) & (m > 0)).cast("long").alias("measurement_driven"),
+        F.count_if(o > m).cast("long").alias("observation_driven"),
+        F.count_if((m == 0) & (o == 0)).cast("long").alias("unmonitored"),
+    ).withColumn("pct_measurement_driven", F.lit(100.0) * F.col("measurement_driven") / F.col("chains"))
+
+
+def run_site_monitoring_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Per site: chains whose combined monitoring rate comes from measurements or from charting."""
+    return site_monitoring_mix(_chain_table(spark, source, shared=False)[1])
+
+
 def _chain_table(spark: SparkSession, source: str, shared: bool = True):
     """The chain table with its key; stored once when several branches of the report read it."""
     cdm = load_cdm(spark, source)
@@ -638,3 +661,14 @@ SELECT insulin_adm_cat_24h, glucose_category_twa, CAST(count(*) AS BIGINT) AS ro
 FROM cohort GROUP BY 1, 2
 ORDER BY list_position(['0', '1-2', '3-5', '6-10', '>10'], insulin_adm_cat_24h),
          list_position(['Normal', 'Hypoglycemic', 'Hyperglycemic'], glucose_category_twa)""")
+
+SITE_MONITORING_MIX_SQL = _with_chain_table("""
+SELECT src_name, CAST(count(*) AS BIGINT) AS chains,
+       CAST(count(*) FILTER (WHERE meas_min_events_per_hour >= obs_min_events_per_hour
+                              AND meas_min_events_per_hour > 0) AS BIGINT) AS measurement_driven,
+       CAST(count(*) FILTER (WHERE obs_min_events_per_hour > meas_min_events_per_hour) AS BIGINT) AS observation_driven,
+       CAST(count(*) FILTER (WHERE meas_min_events_per_hour = 0 AND obs_min_events_per_hour = 0) AS BIGINT)
+         AS unmonitored,
+       100.0 * count(*) FILTER (WHERE meas_min_events_per_hour >= obs_min_events_per_hour
+                                 AND meas_min_events_per_hour > 0) / count(*) AS pct_measurement_driven
+FROM chain_table GROUP BY src_name""")

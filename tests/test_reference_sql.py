@@ -77,6 +77,7 @@ CASES = [
     (reports.run_readmission_by_icu_status, reports.READMISSION_BY_ICU_STATUS_SQL),
     (reports.run_vasopressor_exposure_hours, reports.VASOPRESSOR_EXPOSURE_HOURS_SQL),
     (reports.run_cohort_glucose_by_insulin, reports.COHORT_GLUCOSE_BY_INSULIN_SQL),
+    (reports.run_site_monitoring_mix, reports.SITE_MONITORING_MIX_SQL),
 ]
 
 ODD = {markers.run_chain_markers, cohort.run_survival_cohort, reports.run_visit_quality_by_site,
