@@ -90,16 +90,11 @@ def _sets(docs: DataFrame, width: int, percent: int | None) -> DataFrame:
     return docs.mapInArrow(convert, "doc_id long, n_shingles long, set_key long, hashes array<long>")
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (set keys a and b) that pass the exact comparison."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    chosen = rows.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("chosen"))
+def _load_sets(items: DataFrame, rows: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(item, content): the set of n-grams for each of the set keys ``items``, from one document that has it."""
+    chosen = rows.join(items, rows["set_key"] == items["item"]).groupBy("set_key").agg(F.min("doc_id").alias("chosen"))
     wanted = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
-    sets = _sets(wanted, width, None).select("set_key", "hashes")
-    side = lambda name: sets.select(F.col("set_key").alias(name), F.col("hashes").alias(f"set_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-    union = F.size("set_a") + F.size("set_b") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
+    return _sets(wanted, width, None).select(F.col("set_key").alias("item"), F.col("hashes").alias("content"))
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -123,7 +118,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     differences = F.floor(F.col("n_shingles") * (100 - percent) / 100)
     spare = F.when(differences > 1, spare_frequent(F.floor(differences / 16))).otherwise(0)
     index = sets.select(F.col("set_key").alias("item"), F.col("hashes").alias("signatures"), spare.alias("spare"))
-    groups = linked_groups(index, lambda pairs: _similar(pairs, rows, docs, width, percent))
+    common = F.size(F.array_intersect("content_a", "content_b"))
+    union = F.size("content_a") + F.size("content_b") - common
+    groups = linked_groups(index, lambda items: _load_sets(items, rows, docs, width),
+                           100 * common >= percent * union, 1 - common / union, 1 - percent / 100)
 
     labelled = rows.join(groups, rows["set_key"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))

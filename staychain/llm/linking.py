@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -12,16 +12,19 @@ from staychain.llm.components import connected_components
 from staychain.llm.tables import stored
 
 
-def linked_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(node, component) for every item that a confirmed link joins to another.
+def linked_groups(index: DataFrame, load: Callable[[DataFrame], DataFrame], alike: Column, distance: Column, limit: float) -> DataFrame:
+    """(node, component) for every item that a link joins to another.
 
-    ``index`` has item (long), signatures (array of long: linked items share one)
-    and spare (how many of its most frequent shared signatures an item may leave
-    out). ``confirm`` takes candidate pairs (a, b) and returns those that are links.
+    ``index`` has item (long), signatures (array of long: linked items share one) and spare
+    (how many of its most frequent shared signatures an item may leave out). ``load`` takes
+    a table of items and returns item and content. ``alike`` is the test of content_a and
+    content_b that makes a link. ``distance`` is a metric of the two in which links are
+    ``limit`` apart at most, or null where it is not known.
 
-    An item is compared with the least item of each signature first. Other pairs
-    of a signature are compared only where that left them in different groups, so
-    a large group of copies costs as many comparisons as it has members.
+    The items of a signature are compared with one of them first. Pairs that are in the
+    same group by then need no comparison, nor do pairs whose distances from that one differ
+    by more than ``limit``. All others are compared. So a large group of copies costs about
+    as many comparisons as it has members.
     """
     listed = index.select("item", "spare", F.explode("signatures").alias("signature"))
     shared = (listed.groupBy("signature")
@@ -29,20 +32,29 @@ def linked_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -
               .where("least <> most").select("signature", "frequency"))
     order = Window.partitionBy("item").orderBy(F.desc("frequency"), "signature")
     members = stored(listed.join(shared, "signature").distinct().withColumn("rank", F.row_number().over(order))
-                     .where("rank > spare").select("signature", "item"), "shared-signatures")
-    leaders = members.groupBy("signature").agg(F.min("item").alias("a"))
-    tried = stored(members.join(leaders, "signature").where("a <> item").select("a", F.col("item").alias("b")).distinct(), "candidates")
-    links = stored(confirm(tried), "links")
+                     .where("rank > spare").select("signature", "item", "frequency"), "shared-signatures")
+    contents = stored(load(members.select("item").distinct()).dropDuplicates(["item"]), "contents")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        side = lambda name: contents.select(F.col("item").alias(name), F.col("content").alias(f"content_{name}"))
+        both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+        return stored(both.select("a", "b", alike.alias("alike"), distance.alias("distance")), "compared")
+
+    # What shares most with others is likely what they were copied from, and links with most of them.
+    central = members.groupBy("item").agg(F.sum("frequency").alias("centrality"))
+    leads = members.join(central, "item").groupBy("signature").agg(F.max_by("item", F.struct("centrality", "item")).alias("lead"))
+    members = stored(members.join(leads, "signature").select("signature", "item", "lead"), "led")
+    stars = compared(members.where("item <> lead").select(F.col("lead").alias("a"), F.col("item").alias("b")))
+    links = stars.where("alike").select("a", "b")
     groups = connected_components(links)
 
-    placed = members.join(groups, members["item"] == groups["node"], "left").select(
-        "signature", "item", F.coalesce("component", "item").alias("component"))
+    placed = members.join(groups, members["item"] == groups["node"], "left").select("signature", "item", "lead", F.coalesce("component", "item").alias("component"))
     split = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("item").alias("n")).where("x <> y and n > 2")
-    apart = placed.join(split.select("signature"), "signature")
-    other = apart.select("signature", F.col("item").alias("b"), F.col("component").alias("of_b"))
-    rest = (apart.withColumnRenamed("item", "a").join(other, "signature").where("a < b and component <> of_b")
-            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    rest = stored(rest, "candidates")
-    if rest.isEmpty():
-        return groups
-    return connected_components(links.unionByName(stored(confirm(rest), "links")))
+    apart = placed.where("item <> lead").join(split.select("signature"), "signature")
+    apart = apart.join(stars.select(F.col("a").alias("lead"), F.col("b").alias("item"), "distance"), ["lead", "item"])
+    one, other = apart.alias("one"), apart.alias("other")
+    near = F.coalesce(F.abs(F.col("one.distance") - F.col("other.distance")) <= limit + 1e-9, F.lit(True))
+    pairs = one.join(other, (F.col("one.signature") == F.col("other.signature")) & (F.col("one.item") < F.col("other.item"))
+                     & (F.col("one.component") != F.col("other.component")) & near)
+    more = compared(pairs.select(F.col("one.item").alias("a"), F.col("other.item").alias("b"))).where("alike").select("a", "b")
+    return groups if more.isEmpty() else connected_components(links.unionByName(more))
