@@ -192,61 +192,3 @@ def run_site_thresholds_run(spark: SparkSession, source: str) -> DataFrame:
     chains = chain_markers_job(spark, source, output=f"{folder}/chains")
     reports = site_threshold_reports(chains, folder)
     return read_csv(spark, f"{folder}/site_thresholds", reports["site_thresholds"].schema).orderBy("src_name")
-
-
-# Reference SQL (DuckDB) over the source tables, used to check the jobs above.
-def _with_chain_table(select: str) -> str:
-    from staychain.plans.markers import MARKER_CTES_SQL
-
-    return "WITH" + MARKER_CTES_SQL + ", chain_table AS (SELECT * FROM marked)\n" + select
-
-
-EARLIEST_ICU_CHAINS_SQL = _with_chain_table(
-    "SELECT " + ", ".join(PEEK_COLUMNS) + """
-FROM chain_table WHERE icu_level_care ORDER BY chain_start, global_chain_id LIMIT 10"""
-)
-
-REASON_TOTALS_SQL = _with_chain_table("""
-SELECT CAST(count(*) FILTER (WHERE icu_by_procedure) AS BIGINT) AS by_proc,
-       CAST(count(*) FILTER (WHERE icu_by_drug) AS BIGINT) AS by_drug,
-       CAST(count(*) FILTER (WHERE icu_by_monitoring) AS BIGINT) AS by_monitor,
-       CAST(count(*) FILTER (WHERE icu_level_care) AS BIGINT) AS any_icu
-FROM chain_table""")
-
-SITE_SUMMARY_SQL = _with_chain_table("""
-SELECT src_name, chains, n_proc, n_drug, n_icu, n_monitor,
-       CAST(printf('%.1f', 100.0 * n_proc / chains) AS DOUBLE) AS pct_proc,
-       CAST(printf('%.1f', 100.0 * n_drug / chains) AS DOUBLE) AS pct_drug,
-       CAST(printf('%.1f', 100.0 * n_icu / chains) AS DOUBLE) AS pct_icu,
-       CAST(printf('%.1f', 100.0 * n_monitor / chains) AS DOUBLE) AS pct_monitor
-FROM (
-  SELECT src_name, CAST(count(*) AS BIGINT) AS chains,
-         CAST(count(*) FILTER (WHERE has_procedure) AS BIGINT) AS n_proc,
-         CAST(count(*) FILTER (WHERE has_drugs) AS BIGINT) AS n_drug,
-         CAST(count(*) FILTER (WHERE icu_level_care) AS BIGINT) AS n_icu,
-         CAST(count(*) FILTER (WHERE icu_by_monitoring) AS BIGINT) AS n_monitor
-  FROM chain_table GROUP BY src_name)
-ORDER BY src_name""")
-
-SITE_THRESHOLDS_SQL = _with_chain_table("""
-SELECT src_name,
-       quantile_cont(combined_min_events_per_hour, 0.5) AS p50_comb,
-       quantile_cont(combined_min_events_per_hour, 0.75) AS p75_comb,
-       quantile_cont(combined_min_events_per_hour, 0.9) AS p90_comb,
-       CAST(count(*) AS BIGINT) AS n
-FROM chain_table GROUP BY src_name ORDER BY src_name""")
-
-SITE_RATE_HISTOGRAM_SQL = _with_chain_table("""
-, bounds AS (
-  SELECT min(combined_min_events_per_hour) AS lo,
-         (max(combined_min_events_per_hour) - min(combined_min_events_per_hour)) / 59.0 AS w
-  FROM chain_table),
-binned AS (
-  SELECT src_name, lo, w,
-         CASE WHEN w = 0 THEN 0
-              ELSE CAST(least(greatest(ceil((combined_min_events_per_hour - lo) / w - 0.5), 0), 59) AS INTEGER)
-         END AS bin
-  FROM chain_table, bounds)
-SELECT src_name, bin, lo + (bin - 0.5) * w AS bin_lo, lo + (bin + 0.5) * w AS bin_hi,
-       CAST(count(*) AS BIGINT) AS chains
-FROM binned GROUP BY src_name, bin, lo, w""").replace("chain_table AS (SELECT * FROM marked)\n\n, bounds", "chain_table AS (SELECT * FROM marked), bounds")

@@ -460,52 +460,7 @@ def run_approx_distinct_minute_counts(spark: SparkSession, source: str) -> DataF
     return approx_distinct_minute_counts(cdm, materialize(chain_windows(cdm.visit_occurrence)))
 
 
-# Reference SQL (DuckDB) over the source tables, used to check the reports above.
-def _gap_select(gap: int) -> str:
-    from staychain.plans.markers import MARKER_CTES_SQL
-
-    ctes = MARKER_CTES_SQL.replace("<= 6 * 3600000000", f"<= {gap} * 3600000000")
-    return f"""SELECT CAST({gap} AS INTEGER) AS gap_hours, CAST(count(*) AS BIGINT) AS chains,
-       CAST(count(*) FILTER (WHERE n_visits > 1) AS BIGINT) AS multi_visit_chains,
-       CAST(count(*) FILTER (WHERE icu_level_care) AS BIGINT) AS icu_chains
-FROM (WITH{ctes}
-SELECT * FROM marked)"""
-
-
-GAP_SENSITIVITY_SQL = "\nUNION ALL\n".join(_gap_select(g) for g in GAP_GRID) + "\nORDER BY gap_hours"
-
-
-def _with_chain_table(select: str) -> str:
-    from staychain.plans.markers import MARKER_CTES_SQL
-
-    return "WITH" + MARKER_CTES_SQL + ", chain_table AS (SELECT * FROM marked)\n" + select
-
-
-THRESHOLD_SENSITIVITY_SQL = _with_chain_table("""
-, grid AS (SELECT * FROM (VALUES (0.5), (1.0), (1.5), (2.0)) r(rate_min_threshold),
-                        (VALUES (4), (6), (8)) t(min_types_threshold))
-SELECT CAST(g.rate_min_threshold AS DOUBLE) AS rate_min_threshold,
-       CAST(g.min_types_threshold AS INTEGER) AS min_types_threshold,
-       CAST(count(*) FILTER (WHERE c.combined_min_events_per_hour >= g.rate_min_threshold
-                              AND c.num_measurement_types >= g.min_types_threshold) AS BIGINT) AS monitoring_chains,
-       CAST(count(*) FILTER (WHERE c.has_procedure OR c.has_drugs
-            OR (c.combined_min_events_per_hour >= g.rate_min_threshold
-                AND c.num_measurement_types >= g.min_types_threshold)
-            OR (c.meas_per_hour >= 2.0 AND c.num_measurement_types >= g.min_types_threshold)) AS BIGINT)
-         AS icu_chains
-FROM grid g, chain_table c
-GROUP BY 1, 2 ORDER BY 1, 2""").replace("(SELECT * FROM marked)\n\n, grid", "(SELECT * FROM marked), grid")
-
-SITE_ADJUSTED_ICU_FLAGS_SQL = _with_chain_table("""
-, p75 AS (SELECT src_name, quantile_cont(combined_min_events_per_hour, 0.75) AS site_p75
-          FROM chain_table GROUP BY src_name)
-SELECT c.global_chain_id, c.src_name, c.combined_min_events_per_hour, p.site_p75,
-       c.combined_min_events_per_hour >= p.site_p75 AND c.num_measurement_types >= 6 AS icu_by_site_monitoring,
-       c.has_procedure OR c.has_drugs
-         OR (c.combined_min_events_per_hour >= p.site_p75 AND c.num_measurement_types >= 6)
-         OR (c.meas_per_hour >= 2.0 AND c.num_measurement_types >= 6) AS icu_level_care_site
-FROM chain_table c LEFT JOIN p75 p USING (src_name)""").replace("(SELECT * FROM marked)\n\n, p75", "(SELECT * FROM marked), p75")
-
+# What these two reports return, as DuckDB SQL over the source tables.
 VISIT_QUALITY_BY_SITE_SQL = """
 SELECT CAST(trim(src_name) AS INTEGER) AS site,
        CAST(count(*) AS BIGINT) AS visits,
@@ -519,76 +474,6 @@ SELECT CAST(trim(src_name) AS INTEGER) AS site,
                               AND CAST(trim(src_name) AS INTEGER) BETWEEN 1 AND 13) AS BIGINT) AS eligible
 FROM visit_occurrence GROUP BY 1"""
 
-
-def _with_chains(select: str) -> str:
-    from staychain.plans.episodes import CHAIN_CTES_SQL
-
-    return "WITH" + CHAIN_CTES_SQL + "\n" + select
-
-
-SITE_LOS_QUANTILES_SQL = _with_chains("""
-SELECT src_name, CAST(count(*) AS BIGINT) AS chains, avg(hospital_los_hours) AS mean_los_hours,
-       quantile_cont(hospital_los_hours, 0.5) AS p50_los_hours,
-       quantile_cont(hospital_los_hours, 0.9) AS p90_los_hours,
-       max(hospital_los_hours) AS max_los_hours
-FROM chains GROUP BY src_name ORDER BY src_name""")
-
-CHAIN_READMISSION_GAPS_SQL = _with_chains("""
-, nxt AS (
-  SELECT a.person_id, a.src_name, a.chain_id, a.chain_end,
-         (SELECT min(b.chain_start) FROM chains b
-          WHERE b.person_id = a.person_id AND b.chain_start > a.chain_start) AS next_chain_start
-  FROM chains a)
-SELECT person_id, src_name, chain_id, chain_end, next_chain_start,
-       (epoch_us(next_chain_start) - epoch_us(chain_end)) / 3600000000.0 AS hours_to_next,
-       coalesce((epoch_us(next_chain_start) - epoch_us(chain_end)) / 3600000000.0 <= 720, false) AS readmit_30d
-FROM nxt""").replace(")\n\n, nxt", "), nxt")
-
-SITE_MONTH_ICU_TREND_SQL = _with_chain_table("""
-SELECT src_name, CAST(date_trunc('month', chain_start) AS DATE) AS month,
-       CAST(count(*) AS BIGINT) AS chains,
-       CAST(count(*) FILTER (WHERE icu_level_care) AS BIGINT) AS icu_chains,
-       100.0 * count(*) FILTER (WHERE icu_level_care) / count(*) AS pct_icu
-FROM chain_table GROUP BY 1, 2""")
-
-PERSON_ICU_HISTORY_SQL = _with_chain_table("""
-SELECT person_id, CAST(count(*) AS BIGINT) AS chains,
-       CAST(count(*) FILTER (WHERE icu_level_care) AS BIGINT) AS icu_chains,
-       CAST(count(DISTINCT src_name) AS BIGINT) AS sites,
-       min(chain_start) AS first_chain_start,
-       min(chain_start) FILTER (WHERE icu_level_care) AS first_icu_start,
-       sum(hospital_los_hours) AS total_los_hours
-FROM chain_table GROUP BY person_id""")
-
-
-def _with_cohort(select: str) -> str:
-    from staychain.plans.cohort import COHORT_CTES_SQL
-
-    return "WITH" + COHORT_CTES_SQL + "\n" + select
-
-
-GLUCOSE_CATEGORY_BY_SITE_SQL = _with_cohort("""
-SELECT c.src_name, t.glucose_category_twa, CAST(count(*) AS BIGINT) AS chains
-FROM chains c LEFT JOIN twa_cat t USING (person_id, src_name, chain_id)
-GROUP BY 1, 2""")
-
-COHORT_BASELINE_BY_INSULIN_SQL = _with_cohort("""
-SELECT insulin_bin, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT person_id) AS BIGINT) AS persons,
-       avg(age) AS mean_age, CAST(count(*) FILTER (WHERE sex = 'Male') AS BIGINT) AS male_rows,
-       CAST(count(*) FILTER (WHERE status = 1) AS BIGINT) AS deaths,
-       avg(twa_glucose) AS mean_twa_glucose, avg(survival_time) AS mean_survival_time,
-       avg(comorbidity_score) AS mean_comorbidity_score
-FROM cohort GROUP BY insulin_bin ORDER BY insulin_bin""")
-
-COHORT_COMORBIDITY_PREVALENCE_SQL = _with_cohort(
-    "\nUNION ALL\n".join(
-        f"SELECT '{f}' AS comorbidity, CAST(count(*) FILTER (WHERE {f} = 1) AS BIGINT) AS rows_with, "
-        f"CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE {f} = 1) / count(*) END AS pct "
-        f"FROM cohort"
-        for f in presets.COMORBIDITY_FLAGS
-    )
-)
-
 EVENT_DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, (SELECT CAST(count(*) AS BIGINT) FROM {t}) AS rows,
        (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
@@ -598,77 +483,3 @@ EVENT_DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(
                  ("drug_exposure", "drug_exposure_id"), ("procedure_occurrence", "procedure_occurrence_id"),
                  ("condition_occurrence", "condition_occurrence_id"), ("death", "person_id"))
 )
-
-FIRST_DAY_GLUCOSE_VARIABILITY_SQL = _with_cohort("""
-SELECT person_id, src_name, chain_id, CAST(count(*) AS BIGINT) AS readings,
-       min(value_as_number) AS min_glucose, max(value_as_number) AS max_glucose,
-       avg(value_as_number) AS mean_glucose, stddev_samp(value_as_number) AS sd_glucose,
-       stddev_samp(value_as_number) / avg(value_as_number) AS cv_glucose
-FROM readings WHERE value_as_number IS NOT NULL
-GROUP BY person_id, src_name, chain_id""")
-
-READMISSION_BY_ICU_STATUS_SQL = _with_chain_table("""
-, nxt AS (
-  SELECT a.src_name, a.icu_level_care,
-         (SELECT min(b.chain_start) FROM chain_table b
-          WHERE b.person_id = a.person_id AND b.chain_start > a.chain_start) AS next_start, a.chain_end
-  FROM chain_table a)
-SELECT src_name, icu_level_care, CAST(count(*) AS BIGINT) AS chains,
-       CAST(count(*) FILTER (WHERE (epoch_us(next_start) - epoch_us(chain_end)) / 3600000000.0 <= 720) AS BIGINT)
-         AS readmissions,
-       100.0 * count(*) FILTER (WHERE (epoch_us(next_start) - epoch_us(chain_end)) / 3600000000.0 <= 720)
-         / count(*) AS pct_readmitted
-FROM nxt GROUP BY src_name, icu_level_care""").replace("(SELECT * FROM marked)\n\n, nxt", "(SELECT * FROM marked), nxt")
-
-VASOPRESSOR_EXPOSURE_HOURS_SQL = _with_cohort("""
-, pairs AS (
-  SELECT DISTINCT c.person_id, c.src_name, c.chain_id,
-         greatest(coalesce(d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)), c.chain_start) AS s,
-         least(coalesce(d.drug_exposure_end_datetime, CAST(d.drug_exposure_end_date AS TIMESTAMP),
-                        d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)), c.chain_end) AS e
-  FROM chains c JOIN drug_exposure d ON d.person_id = c.person_id
-  WHERE d.drug_concept_id IN (SELECT concept_id FROM vasopressor_set)
-    AND d.route_concept_id IN (SELECT concept_id FROM iv_route_set)
-    AND coalesce(d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)) < c.chain_end
-    AND coalesce(d.drug_exposure_end_datetime, CAST(d.drug_exposure_end_date AS TIMESTAMP),
-                 d.drug_exposure_start_datetime, CAST(d.drug_exposure_start_date AS TIMESTAMP)) >= c.chain_start
-),
-clipped AS (SELECT * FROM pairs WHERE e > s),
-flagged AS (
-  SELECT *, CASE WHEN max(e) OVER (PARTITION BY person_id, src_name, chain_id ORDER BY s, e
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
-                   OR s > max(e) OVER (PARTITION BY person_id, src_name, chain_id ORDER BY s, e
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-              THEN 1 ELSE 0 END AS new_segment
-  FROM clipped
-),
-segmented AS (
-  SELECT *, sum(new_segment) OVER (PARTITION BY person_id, src_name, chain_id ORDER BY s, e
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment
-  FROM flagged
-),
-hours AS (
-  SELECT person_id, src_name, chain_id, sum((epoch_us(e) - epoch_us(s)) / 3600000000.0) AS h
-  FROM (SELECT person_id, src_name, chain_id, segment, min(s) AS s, max(e) AS e FROM segmented GROUP BY ALL)
-  GROUP BY ALL
-)
-SELECT c.person_id, c.src_name, c.chain_id, coalesce(h.h, 0.0) AS vasopressor_hours
-FROM chains c LEFT JOIN hours h USING (person_id, src_name, chain_id)""").replace(")\n\n, pairs", "), pairs")
-
-COHORT_GLUCOSE_BY_INSULIN_SQL = _with_cohort("""
-SELECT insulin_adm_cat_24h, glucose_category_twa, CAST(count(*) AS BIGINT) AS rows,
-       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY insulin_adm_cat_24h) AS pct_of_insulin_category
-FROM cohort GROUP BY 1, 2
-ORDER BY list_position(['0', '1-2', '3-5', '6-10', '>10'], insulin_adm_cat_24h),
-         list_position(['Normal', 'Hypoglycemic', 'Hyperglycemic'], glucose_category_twa)""")
-
-SITE_MONITORING_MIX_SQL = _with_chain_table("""
-SELECT src_name, CAST(count(*) AS BIGINT) AS chains,
-       CAST(count(*) FILTER (WHERE meas_min_events_per_hour >= obs_min_events_per_hour
-                              AND meas_min_events_per_hour > 0) AS BIGINT) AS measurement_driven,
-       CAST(count(*) FILTER (WHERE obs_min_events_per_hour > meas_min_events_per_hour) AS BIGINT) AS observation_driven,
-       CAST(count(*) FILTER (WHERE meas_min_events_per_hour = 0 AND obs_min_events_per_hour = 0) AS BIGINT)
-         AS unmonitored,
-       100.0 * count(*) FILTER (WHERE meas_min_events_per_hour >= obs_min_events_per_hour
-                                 AND meas_min_events_per_hour > 0) / count(*) AS pct_measurement_driven
-FROM chain_table GROUP BY src_name""")

@@ -72,21 +72,3 @@ def persist_chain_table_job(
 def run_persist_chain_table(spark: SparkSession, source: str) -> DataFrame:
     """Store the chain table as a catalog table laid out for lookups and read it back."""
     return persist_chain_table_job(spark, source)
-
-
-# Reference SQL (DuckDB) over the source tables, used to check the jobs above.
-def _reference_sql():
-    from staychain.plans.markers import CHAIN_MARKERS_SQL, MARKER_CTES_SQL, CHAIN_TABLE_SELECT_SQL
-
-    reload_sql = "WITH" + MARKER_CTES_SQL + CHAIN_TABLE_SELECT_SQL.replace(
-        "icu_level_care\nFROM marked", "icu_level_care, chain_id\nFROM marked"
-    )
-    counts = "\nUNION ALL\n".join(
-        f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
-        for t in ("person", "visit_occurrence", "measurement", "observation", "drug_exposure",
-                  "procedure_occurrence", "condition_occurrence", "death", "concept", "concept_ancestor")
-    )
-    return CHAIN_MARKERS_SQL, reload_sql, counts
-
-
-EXPORTED_CHAIN_TABLE_SQL, RELOADED_CHAIN_TABLE_SQL, TABLE_ROW_COUNTS_SQL = _reference_sql()

@@ -153,20 +153,3 @@ def run_study_run(spark: SparkSession, source: str) -> DataFrame:
     """
     root = f"{checkpoint_root(spark).rstrip('/')}/staychain/study/{_fingerprint(source)}"
     return study_run(spark, source, root)
-
-
-# Reference SQL (DuckDB) over the source tables: row counts of every output.
-def _study_sql() -> str:
-    from staychain.plans.cohort import SURVIVAL_COHORT_SQL
-    from staychain.plans.diagnostics import SITE_RATE_HISTOGRAM_SQL, SITE_SUMMARY_SQL, SITE_THRESHOLDS_SQL
-    from staychain.plans.markers import CHAIN_MARKERS_SQL
-
-    parts = [("chains", CHAIN_MARKERS_SQL), ("site_summary", SITE_SUMMARY_SQL),
-             ("site_thresholds", SITE_THRESHOLDS_SQL), ("site_rate_histogram", SITE_RATE_HISTOGRAM_SQL),
-             ("cohort", SURVIVAL_COHORT_SQL)]
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS output, CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in parts
-    )
-
-
-STUDY_OUTPUT_ROWS_SQL = _study_sql()

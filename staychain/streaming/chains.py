@@ -20,6 +20,7 @@ and neither loses nor double-counts rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,23 +35,18 @@ from staychain.plans.refresh import restrict
 from staychain.session import materialize
 from staychain.sources.cdm import CdmFrames, conform, load_cdm
 from staychain.sources.schemas import CDM_SCHEMAS
-from staychain.sources.versioned import Attempt, VersionedTable
-
-
-def _raw_schema(spark: SparkSession, folder: str, table: str):
-    """Full schema of a landing folder's files; stream sources need it declared up front."""
-    return spark.read.parquet(folder).schema
+from staychain.sources.versioned import Attempt, VersionedTable, exists, read_text
 
 
 def stream_tables(spark: SparkSession, landing: dict[str, str], max_files: int = 1) -> DataFrame:
     """One stream of the rows of every landing folder, tagged with ``table_name``.
 
-    Each table is read with its declared schema (checked against its files);
+    Each table is read with its declared schema, so a folder may still be empty;
     columns of other tables are null in its rows.
     """
     frames = []
     for table, folder in landing.items():
-        stream = spark.readStream.schema(_raw_schema(spark, folder, table)).option(
+        stream = spark.readStream.schema(CDM_SCHEMAS[table]).option(
             "maxFilesPerTrigger", max_files
         ).parquet(folder)
         frames.append(conform(stream, CDM_SCHEMAS[table], table).withColumn("table_name", F.lit(table)))
@@ -98,6 +94,12 @@ class StreamedResult:
             attempt.write(f"log_{table}", rows.sortWithinPartitions("person_id"))
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the stream of a checkpoint folder; None for a new folder."""
+    path = f"{checkpoint.rstrip('/')}/metadata"
+    return json.loads(read_text(spark, path))["id"] if exists(spark, path) else None
+
+
 def run_stream(
     spark: SparkSession,
     landing: dict[str, str],
@@ -105,14 +107,22 @@ def run_stream(
     static: dict[str, DataFrame],
     build: Callable[[CdmFrames], DataFrame],
     checkpoint: str | None = None,
+    max_files: int = 1,
 ) -> DataFrame:
     """Process everything now in the landing folders, keeping the result current per batch.
 
     ``static`` holds tables read in full before streaming (the vocabulary, or
     visits for the glucose job). ``build`` computes the result for a bundle of
-    tables restricted to some persons. Returns the latest committed result.
+    tables restricted to some persons. Each batch takes ``max_files`` files of each
+    table at most. Returns the latest committed result.
+
+    A result can only be continued with the checkpoint that it was made with: with
+    another one, rows could be counted twice or left out. Raises ``ValueError`` then.
     """
     result = StreamedResult(spark, folder, tuple(landing))
+    checkpoint = checkpoint or f"{folder}/checkpoint"
+    if result.store.current() is not None and result.store.metadata().get("stream") != _stream_id(spark, checkpoint):
+        raise ValueError(f"the result in {folder} was made with another checkpoint than {checkpoint}")
     person_tables = [t for t in landing if "person_id" in CDM_SCHEMAS[t].fieldNames()]
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -134,17 +144,18 @@ def run_stream(
         else:
             merged = stored.join(persons, "person_id", "left_anti").unionByName(fresh.select(*stored.columns))
         attempt.write("data", merged)
-        attempt.commit({"batch": batch_id})
+        attempt.commit({"batch": batch_id, "stream": _stream_id(spark, checkpoint)})
 
     query = (
-        stream_tables(spark, landing)
+        stream_tables(spark, landing, max_files)
         .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint or f"{folder}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return result.store.read("data")
+    stored = result.store.read("data")
+    return build(CdmFrames(spark, {**static, **result.logs()})) if stored is None else stored
 
 
 def _vocabulary(cdm) -> dict[str, DataFrame]:
