@@ -116,7 +116,8 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     order = sorted(range(len(found)), key=lambda i: (found[i][0].tobytes(), found[i][1].tobytes()))
     machine = FactorisationMachine(BUCKETS + N_FIGURES)
     if found:
-        machine.fit([found[i] for i in order], rows.column("quality").to_numpy()[order].astype(float))
+        return machine.fit([found[i] for i in order], rows.column("quality").to_numpy()[order].astype(float))
+    machine.vectors[:] = 0
     return machine
 
 
