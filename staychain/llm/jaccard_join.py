@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staychain.llm.hashing import mix, shingle_set, word_hashes
-from staychain.llm.linking import linked_groups
+from staychain.llm.linking import Elements, linked_groups
 from staychain.llm.tables import read_table, stored
 
 # Sets are partitioned alike within a band of sizes; a band's upper end is this many times its lower end.
@@ -120,8 +120,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     index = sets.select(F.col("set_key").alias("item"), F.col("hashes").alias("signatures"), spare.alias("spare"))
     common = F.size(F.array_intersect("content_a", "content_b"))
     union = F.size("content_a") + F.size("content_b") - common
-    groups = linked_groups(index, lambda items: _load_sets(items, rows, docs, width),
-                           100 * common >= percent * union, 1 - common / union, 1 - percent / 100)
+    # Of a union of n, similar sets differ in n * (100 - percent) / 100 at most.
+    elements = Elements(lambda content: content, lambda size: size * (100 - percent) / (100 + percent), 1 + 100 / percent)
+    groups = linked_groups(index, lambda items: _load_sets(items, rows, docs, width), 100 * common >= percent * union, elements)
 
     labelled = rows.join(groups, rows["set_key"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))

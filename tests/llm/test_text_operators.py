@@ -122,6 +122,23 @@ def test_repeated_lines_stay_once(spark):
     assert texts[1, None] == texts[2, ""] == texts[4, "word"] == texts[None, ""] == 1 and texts[5, LONG] == 2
 
 
+def test_repeated_lines_match_brute_force(spark):
+    chance, lines = random.Random(4), []
+    for base in (text_of(3, 7), text_of(4, 15)):
+        for _ in range(40):
+            line = list(base)
+            for _ in range(chance.randint(1, 4)):
+                line[chance.randrange(len(line))] = chance.choice(["", "x", "yz", "a"])
+            lines.append("".join(line))
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if edit_distance(a, b) <= min(2, min(len(a), len(b)) // 30):
+                group = [group[j] if g == group[i] else g for g in group]
+    got = {r.doc_id for r in remove_repeated_lines(table(spark, list(enumerate(lines)))).where("removed_lines = 0").collect()}
+    assert got == {group.index(g) for g in group} and len(got) > 5
+
+
 def test_benchmark_passages_are_found_with_small_changes(spark):
     item = text_of(5, 40)
     changed = item[:50] + "zz" + item[52:120] + "-" + item[121:]
