@@ -70,9 +70,9 @@ def linked_groups(index: DataFrame, load: Callable[[DataFrame], DataFrame], alik
     as many comparisons as it has members, also where the copies do not link.
     """
     listed = index.select("item", "spare", F.explode("signatures").alias("signature"))
-    shared = (listed.groupBy("signature")
-              .agg(F.min("item").alias("least"), F.max("item").alias("most"), F.count("item").alias("frequency"))
-              .where("least <> most").select("signature", "frequency"))
+    shared = stored(listed.groupBy("signature")
+                    .agg(F.min("item").alias("least"), F.max("item").alias("most"), F.count("item").alias("frequency"))
+                    .where("least <> most").select("signature", "frequency"), "frequencies")
     order = Window.partitionBy("item").orderBy(F.desc("frequency"), "signature")
     members = stored(listed.join(shared, "signature").distinct().withColumn("rank", F.row_number().over(order))
                      .where("rank > spare").select("signature", "item", "frequency"), "shared-signatures")

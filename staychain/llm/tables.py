@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staychain.session import prepare, work_folder
 
+# Spark's setting to remove the shuffle files of a query as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below the folder ``source``."""
@@ -16,8 +19,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared checkpoint folder, and read from there.
 
     Later steps read the file instead of repeating the work, and a lost
-    executor costs only its own tasks.
+    executor costs only its own tasks. Shuffle files behind the table go once it is
+    written, so that a job of many steps holds those of one step at a time.
     """
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_folder(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
