@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from staychain.functions.columns import hours_between
 from staychain.operators.ordered_scan import previous_value
+from staychain.session import materialize
 
 
 def hold_durations(
@@ -29,7 +30,8 @@ def hold_durations(
     """Surviving readings with ``out``: hours each is held."""
     # The next reading is the previous one in the reversed order.
     reverse = [F.col(time).desc(), F.col(value).desc_nulls_last()]
-    with_next = previous_value(readings, key, reverse, time, "_next_time")
+    # Stored first, as the scan reads the rows once for their group sizes and once for the order.
+    with_next = previous_value(materialize(readings), key, reverse, time, "_next_time")
     held = with_next.withColumn(
         out, hours_between(F.col(time), F.coalesce(F.col("_next_time"), F.col(window_end)))
     ).drop("_next_time")

@@ -142,40 +142,43 @@ def site_threshold_reports(chains: DataFrame, output: str) -> dict[str, DataFram
     return {"site_thresholds": thresholds, "site_rate_histogram": histogram}
 
 
-def _chain_table(spark: SparkSession, source: str, shared: bool = True) -> DataFrame:
-    """The chain table; stored once when several branches of the report read it."""
-    table = chain_markers(load_cdm(spark, source))
-    return materialize(table) if shared else table
+def _chain_table(spark: SparkSession, source: str) -> DataFrame:
+    return chain_markers(load_cdm(spark, source))
+
+
+def _site_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Site and combined rate per chain; joins that only serve other columns fall away."""
+    return materialize(_chain_table(spark, source).select("src_name", RATE))
 
 
 def run_earliest_icu_chains(spark: SparkSession, source: str) -> DataFrame:
     """The ten intensive chains that started first, for a quick look."""
-    return earliest_icu_chains(_chain_table(spark, source, shared=False))
+    return earliest_icu_chains(_chain_table(spark, source))
 
 
 def run_reason_totals(spark: SparkSession, source: str) -> DataFrame:
     """Totals of chains flagged by each intensive-care reason and overall."""
-    return reason_totals(_chain_table(spark, source, shared=False))
+    return reason_totals(_chain_table(spark, source))
 
 
 def run_site_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per site: chains, flag counts and intensive-care percentages."""
-    return site_summary(_chain_table(spark, source, shared=False))
+    return site_summary(_chain_table(spark, source))
 
 
 def run_site_thresholds(spark: SparkSession, source: str) -> DataFrame:
     """Per site: exact 50th, 75th and 90th percentiles of the combined monitoring rate."""
-    return site_thresholds(_chain_table(spark, source))
+    return site_thresholds(_site_rates(spark, source))
 
 
 def run_approx_site_thresholds(spark: SparkSession, source: str) -> DataFrame:
     """Per site: sketch-based percentiles of the combined monitoring rate for very large inputs."""
-    return approx_site_thresholds(_chain_table(spark, source, shared=False))
+    return approx_site_thresholds(_chain_table(spark, source))
 
 
 def run_site_rate_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Per site: chain counts in 60 combined-rate bins shared by all sites."""
-    return site_rate_histogram(_chain_table(spark, source))
+    return site_rate_histogram(_site_rates(spark, source))
 
 
 def run_site_diagnostics_run(spark: SparkSession, source: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from staychain import presets
 from staychain.functions.columns import hours_between, site_number
-from staychain.operators.ordered_scan import previous_value, running_max, running_total_by_key
+from staychain.operators.ordered_scan import fits_one_task, previous_value, running_max, running_total_by_key
 from staychain.operators.quantiles import exact_quantiles
 from staychain.plans.cohort import glucose_hold_durations, glucose_readings, merged_adult_chains, survival_cohort_of, twa_glucose
 from staychain.plans.concepts import build_concept_sets
 from staychain.plans.diagnostics import site_thresholds
 from staychain.plans.episodes import KEY, chain_windows, chain_windows_by_gap
+from staychain.plans.glucose import harmonised_glucose
 from staychain.plans.markers import (
     chain_evidence,
     chain_markers,
@@ -253,6 +254,7 @@ def first_day_glucose_variability(readings: DataFrame) -> DataFrame:
 
     Variability complements the time-weighted average: two chains with the
     same average can differ widely in swings. Null and NaN readings are left out.
+    All values must be in one unit.
     """
     v = F.col("value_as_number")
     present = readings.where(v.isNotNull())
@@ -278,7 +280,8 @@ def run_first_day_glucose_variability(spark: SparkSession, source: str) -> DataF
     """Per chain: spread of first-day glucose readings."""
     cdm = load_cdm(spark, source)
     chains = materialize(chain_windows(cdm.visit_occurrence))
-    return first_day_glucose_variability(glucose_readings(chains, cdm.measurement))
+    usable = harmonised_glucose(cdm.measurement, cdm.concept).where("reason IS NULL")
+    return first_day_glucose_variability(glucose_readings(chains, usable.withColumnRenamed("value_mgdl", "value_as_number")))
 
 
 def run_readmission_by_icu_status(spark: SparkSession, source: str) -> DataFrame:
@@ -293,31 +296,39 @@ def vasopressor_exposure_hours(chains: DataFrame, drugs: DataFrame, drug_ids, ro
     Each overlapping exposure is clipped to [chain_start, chain_end); the
     clipped intervals are merged where they overlap or touch (a running
     maximum of ends along starts), and the merged lengths are summed. Chains
-    without exposure get 0.
+    without exposure get 0. Exposures without an end time have no known length:
+    ``exposures_without_end`` counts those that start inside the chain.
     """
-    from staychain.operators.window_join import intervals_in_windows
+    from staychain.operators.window_join import events_in_windows, intervals_in_windows
     from staychain.plans.markers import drug_intervals
 
+    windows, ended = chains.select(*KEY, "chain_start", "chain_end"), F.col("drug_exposure_end_datetime").isNotNull()
+    open_ended = drug_intervals(drugs.where(~ended), drug_ids, route_ids).select("person_id", "drug_start").distinct()
+    unknown = events_in_windows(windows, open_ended, "person_id", "chain_start", "chain_end", "drug_start").groupBy(*KEY).agg(
+        F.count("drug_start").alias("_open"))
     pairs = intervals_in_windows(
-        chains.select(*KEY, "chain_start", "chain_end"), drug_intervals(drugs, drug_ids, route_ids),
+        windows, drug_intervals(drugs.where(ended), drug_ids, route_ids),
         KEY, "person_id", "chain_start", "chain_end", "drug_start", "drug_end",
     )
-    clipped = pairs.select(
+    # Stored once and measured once: each of the three scans below would do both again.
+    clipped = materialize(pairs.select(
         *KEY,
         F.greatest("_i_start", "chain_start").alias("s"),
         F.least("_i_end", "chain_end").alias("e"),
-    ).where(F.col("e") > F.col("s"))
+    ).where(F.col("e") > F.col("s")))
+    small = fits_one_task(clipped, KEY)
     order = ["s", "e"]
-    ends = running_max(clipped, list(KEY), order, "e", "_max_e")
-    prior = previous_value(ends, list(KEY), order, "_max_e", "_prev_max")
+    ends = running_max(clipped, list(KEY), order, "e", "_max_e", small)
+    prior = previous_value(ends, list(KEY), order, "_max_e", "_prev_max", small)
     starts = prior.withColumn(
         "_new", F.when(F.col("_prev_max").isNull() | (F.col("s") > F.col("_prev_max")), 1).otherwise(0)
     ).withColumn("_seq", F.struct(*order))
-    segments = running_total_by_key(starts, list(KEY), "_seq", "_new", "_segment")
+    segments = running_total_by_key(starts, list(KEY), "_seq", "_new", "_segment", small)
     merged = segments.groupBy(*KEY, "_segment").agg(F.min("s").alias("s"), F.max("e").alias("e"))
     hours = merged.groupBy(*KEY).agg(F.sum(hours_between("s", "e")).alias("_h"))
-    return chains.select(*KEY).join(hours, list(KEY), "left").select(
-        *KEY, F.coalesce("_h", F.lit(0.0)).alias("vasopressor_hours")
+    return chains.select(*KEY).join(hours, list(KEY), "left").join(unknown, list(KEY), "left").select(
+        *KEY, F.coalesce("_h", F.lit(0.0)).alias("vasopressor_hours"),
+        F.coalesce("_open", F.lit(0)).cast("long").alias("exposures_without_end"),
     )
 
 

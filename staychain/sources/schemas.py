@@ -40,6 +40,8 @@ CDM_SCHEMAS: dict[str, T.StructType] = {
         ("measurement_concept_id", L),
         ("measurement_datetime", TS),
         ("value_as_number", D),
+        ("unit_concept_id", L),
+        ("unit_source_value", S),
     ),
     "observation": _schema(
         ("observation_id", L),
@@ -67,6 +69,7 @@ CDM_SCHEMAS: dict[str, T.StructType] = {
         ("condition_occurrence_id", L),
         ("person_id", L),
         ("condition_concept_id", L),
+        ("condition_start_date", DT),
     ),
     "death": _schema(
         ("person_id", L),
