@@ -1,10 +1,10 @@
 """Finding passages of benchmark items in documents, also with small changes.
 
-Items are cut into overlapping windows. A window that occurs in a text within e
+A window may start at any character of an item. One that occurs in a text within e
 edits shares a known number of its q-grams with it, all on neighbouring diagonals
-(position in the text less position in the window). Stretches of text with fewer
-known q-grams are skipped; of the others, bands of diagonals with enough of one
-window's q-grams are aligned.
+(position in the text less position in the item). Stretches of text with fewer
+known q-grams are skipped; of the others, windows with enough q-grams in one band of
+diagonals are aligned, all at once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staychain.llm.edits import banded_edits
+from staychain.llm.edits import edits_in_bands
 from staychain.llm.tables import read_table
 
 Q = 8
@@ -56,30 +56,40 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _FILTER_BITS)
 
 
-def edits_for(length: int) -> int:
+def edits_for(length):
     return length * EDITS // WINDOW
 
 
+def _covered(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers from ``first`` to ``last`` of any range, each once; both ends ascend from range to range."""
+    first = np.maximum(first, np.append(first[:1], last[:-1] + 1))
+    sizes = np.maximum(last - first + 1, 0)
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Windows:
-    """The windows of some items, indexed by q-gram."""
+    """All windows of some items, indexed by q-gram.
+
+    The items stand in one array, so far apart that no window reaches two of them.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.texts = [], []
-        for item, text in items:
-            codes = normalised(text)[0]
-            last = max(0, len(codes) - WINDOW)
-            for start in sorted({*range(0, last, WINDOW // 2), last} if len(codes) >= LEAST_CHARS else ()):
-                self.items.append(item)
-                self.texts.append(codes[start : start + WINDOW])
-        grams = [_grams(t) for t in self.texts]
-        every = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        texts = [(item, codes) for item, codes in ((item, normalised(text)[0]) for item, text in items) if len(codes) >= LEAST_CHARS]
+        self.items = np.array([item for item, _ in texts], np.int64)
+        self.ends = np.cumsum([len(codes) + WINDOW for _, codes in texts], dtype=np.int64) - WINDOW
+        sizes = np.array([len(codes) for _, codes in texts], np.int64)
+        self.begins, self.lengths = self.ends - sizes, np.minimum(sizes, WINDOW)
+        # An edit spoils at most Q of a window's q-grams.
+        self.needed = self.lengths + 1 - Q * (edits_for(self.lengths) + 1)
+        self.codes = np.full(self.ends[-1] + WINDOW if texts else 0, -2, np.int64)
+        for begin, (_, codes) in zip(self.begins, texts):
+            self.codes[begin : begin + len(codes)] = codes
+        every = np.concatenate([*(_grams(codes) for _, codes in texts), np.zeros(0, np.uint64)])
+        places = np.concatenate([*(begin + np.arange(len(codes) - Q + 1) for begin, (_, codes) in zip(self.begins, texts)), np.zeros(0, np.int64)])
         order = np.argsort(every, kind="stable")
-        self.window = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.offset = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
+        self.places = places[order]
         self.grams, self.first = np.unique(every[order], return_index=True)
         self.first = np.append(self.first, len(every))
-        # An edit spoils at most Q of a window's q-grams.
-        self.needed = np.array([len(t) + 1 - Q * (edits_for(len(t)) + 1) for t in self.texts], np.int64)
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.known[_slot(self.grams)] = True
 
@@ -101,24 +111,38 @@ class Windows:
         same = self.grams[index] == grams[at]
         at, index = at[same], index[same]
         counts = self.first[index + 1] - self.first[index]
-        entry = np.repeat(self.first[index] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        window, shift = self.window[entry], np.repeat(at, counts) - self.offset[entry] + WINDOW
-        step = EDITS + 1
+        place = self.places[np.repeat(self.first[index] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        step, total = EDITS + 1, len(self.codes)
         # Bands are two steps wide and begin at every step, so that one of them holds all diagonals of an alignment.
-        bands = np.concatenate([shift // step, shift // step - 1]) + 1
-        width = np.int64(len(codes) + 2 * WINDOW)
-        cells, hits = np.unique(np.tile(window, 2) * width + bands, return_counts=True)
+        band = (np.repeat(at, counts) - place + total) // step
+        # A cell is a place in the items, seen in one band.
+        cells = np.sort(np.concatenate([band * total + place, (band + 1) * total + place]))
+        item = np.searchsorted(self.ends, cells % total, side="right")
+        final = np.arange(len(cells)) + self.needed[item] - 1
+        room = self.lengths[item] - Q
+        enough = np.flatnonzero(final < len(cells))
+        enough = enough[cells[final[enough]] - cells[enough] <= room[enough]]
+        # Windows that hold these q-grams begin between the first one and as far before the last one as a window reaches.
+        item, origin = item[enough], cells[enough] - cells[enough] % total
+        begins = np.maximum(cells[final[enough]] - room[enough], origin + self.begins[item])
+        starts = _covered(begins, np.minimum(cells[enough], origin + self.ends[item] - self.lengths[item]))
+        item = np.searchsorted(self.ends, starts % total, side="right")
         found: dict[int, tuple[int, int, int]] = {}
-        for cell in cells[hits >= self.needed[cells // width]].tolist():
-            window, band = divmod(cell, int(width))
-            pattern, start = self.texts[window], (band - 1) * step - WINDOW
-            every = (1 << 2 * step) - 1
-            edits = banded_edits(pattern, codes, start, 2 * step, edits_for(len(pattern)), every, every)
-            if edits is not None:
-                begin = int(places[min(max(start, 0), len(places) - 1)])
-                end = int(places[min(start + 2 * step + len(pattern), len(places)) - 1]) + 1
-                old = found.get(self.items[window], (begin, end, edits))
-                found[self.items[window]] = min(begin, old[0]), max(end, old[1]), min(edits, old[2])
+        for length in np.unique(self.lengths[item]).tolist():
+            chosen = self.lengths[item] == length
+            begin, owner = starts[chosen], self.items[item[chosen]]
+            faced = _covered(begin, begin + length - 1)
+            shift = lambda cell: (cell // total - 1) * step - total + cell % total
+            edits = edits_in_bands(self.codes[faced % total], codes, shift(faced), 2 * step, np.searchsorted(faced, begin), length, edits_for(length))
+            right = edits <= edits_for(length)
+            start, owner, edits = shift(begin[right]), owner[right], edits[right]
+            final = places[np.minimum(start + 2 * step + length, len(places)) - 1] + 1
+            start = places[np.clip(start, 0, len(places) - 1)]
+            for one in np.unique(owner).tolist():
+                own = owner == one
+                here = int(start[own].min()), int(final[own].max()), int(edits[own].min())
+                old = found.get(one, here)
+                found[one] = min(here[0], old[0]), max(here[1], old[1]), min(here[2], old[2])
         return [(item, *rest) for item, rest in sorted(found.items())]
 
 
@@ -134,8 +158,8 @@ def _passes(benchmark: DataFrame) -> Iterator[Windows]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for each item of ``benchmark`` of which a document holds a passage.
 
-    A passage is a window of 80 characters (or a whole shorter item of at least 24) that
-    stands in the text within 5 edits (fewer for shorter ones). Case and all but letters
+    A passage is any 80 characters of an item (or a whole shorter item of at least 24) that
+    stand in the text within 5 edits (fewer for shorter ones). Case and all but letters
     and digits are ignored. Start and end (code points of the text) enclose all windows of
     the item found, to within some characters. ``docs`` has doc_id and text; ``benchmark``
     has item_id and text; other columns are ignored. Null texts and ids of items match

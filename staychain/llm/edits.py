@@ -36,6 +36,35 @@ def banded_edits(pattern: np.ndarray, text: np.ndarray, first: int, width: int,
     return next((edits for edits, shifts in enumerate(reached) if shifts & ends), None)
 
 
+def edits_in_bands(characters: np.ndarray, text: np.ndarray, first: np.ndarray, width: int, begins: np.ndarray, size: int, limit: int) -> np.ndarray:
+    """For each of many patterns, the fewest edits that turn it into a slice of ``text``; ``limit`` + 1 if more are needed.
+
+    The patterns are the slices of ``size`` characters of ``characters`` at ``begins``, and
+    may overlap. Character i of them faces number ``first``[i] + s of ``text`` at shift s; as in
+    ``banded_edits``, shifts 0 to ``width`` - 1 are followed. Alignments begin and end anywhere.
+    """
+    band = (1 << width) - 1
+    equal, inside, ending = np.zeros((3, len(characters)), np.int64)
+    for s in range(width):
+        at = first + s
+        equal |= ((characters == text[np.clip(at, 0, len(text) - 1)]) & (at >= 0) & (at < len(text))).astype(np.int64) << s
+        inside |= ((at >= 0) & (at <= len(text))).astype(np.int64) << s
+        ending |= (at + size <= len(text)).astype(np.int64) << s
+    reached = [inside[begins]]
+    for _ in range(limit):
+        reached.append((reached[-1] | reached[-1] << 1) & band)
+    for i in range(size):
+        same = equal[begins + i]
+        before, reached[0] = reached[0], reached[0] & same
+        for edits in range(1, limit + 1):
+            now = reached[edits] & same | before | before >> 1 | reached[edits - 1] << 1 & band
+            before, reached[edits] = reached[edits], now
+    fewest = np.full(len(begins), limit + 1)
+    for edits in range(limit, -1, -1):
+        fewest[reached[edits] & ending[begins] != 0] = edits
+    return fewest
+
+
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn ``a`` into ``b``."""
     if abs(len(a) - len(b)) > limit:

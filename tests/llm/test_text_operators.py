@@ -14,8 +14,8 @@ import numpy as np
 import pytest
 
 from staychain.llm.components import connected_components
-from staychain.llm.decontaminate import find_leaks, without_leaks
-from staychain.llm.edits import banded_edits, within_edits
+from staychain.llm.decontaminate import WINDOW, Windows, find_leaks, without_leaks
+from staychain.llm.edits import banded_edits, edits_in_bands, within_edits
 from staychain.llm.jaccard_join import jaccard_components
 from staychain.llm.language_id import identify, train
 from staychain.llm.license_scan import LICENSES, scan_licenses
@@ -65,6 +65,8 @@ def test_banded_edits_match_the_full_table():
         every = (1 << 30) - 1
         found = banded_edits(codes(a), codes(b), -10, 30, 3, every, every)
         assert found == (best if best <= 3 else None)
+        if a and b:
+            assert edits_in_bands(codes(a), codes(b), np.arange(len(a)) - 10, 30, np.zeros(1, int), len(a), 3) == min(best, 4)
 
 
 def test_components(spark):
@@ -151,6 +153,15 @@ def test_benchmark_passages_are_found_with_small_changes(spark):
     assert find_leaks(table(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_every_excerpt_as_long_as_a_window_is_found():
+    item, around = text_of(5, 40), text_of(6, 20, "stuvwxyz")
+    windows = Windows([(1, text_of(7, 40)), (2, item), (3, text_of(8, 8))])
+    for start in range(len(item) - WINDOW + 1):
+        excerpt = item[start : start + WINDOW]
+        assert [leak[0] for leak in windows.search(f"{around} {excerpt} {around}")] == [2]
+        assert [leak[0] for leak in windows.search(f"{around} {excerpt[:30]}qq{excerpt[31:]} {around}")] == [2]
+
+
 def test_mix_meets_targets_and_repeats_no_row_more_than_twice(spark):
     sizes = [(i, i, source, size) for i, (source, size) in enumerate([("a", 5000), ("a", 0), ("b", 300), ("b", 40), (None, 9000), ("c", 7), ("c", 7)])]
     plan = mix_plan(spark.createDataFrame(sizes, "row long, doc_id long, source string, size long"), [3, 1, 2], block=64).toPandas()
