@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from staychain.llm.hashing import Prefixes
+
 
 def banded_edits(pattern: np.ndarray, text: np.ndarray, first: int, width: int, limit: int, starts: int, ends: int) -> int | None:
     """The fewest edits, up to ``limit``, that turn ``pattern`` into a slice of ``text``; None if more are needed.
@@ -65,6 +67,34 @@ def edits_in_bands(characters: np.ndarray, text: np.ndarray, first: np.ndarray,
     return fewest
 
 
+def within_many_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
+    """``within_edits`` for any limit: how far each diagonal gets with one edit more at a time.
+
+    The lengths may differ by ``limit`` at most.
+    """
+    one, other = Prefixes(a.astype(np.uint64)), Prefixes(b.astype(np.uint64))
+    diagonals = np.arange(-limit, limit + 1)
+    ends = np.minimum(len(a), len(b) - diagonals)
+    reached = np.full(2 * limit + 3, -2 * limit - 2)
+    reached[limit + 1] = 0
+    for edits in range(limit + 1):
+        if edits:
+            reached[1:-1] = np.maximum(np.maximum(reached[1:-1] + 1, reached[2:] + 1), reached[:-2])
+        now = np.minimum(reached[1:-1], ends)
+        open_ends = np.flatnonzero((now >= 0) & (now + diagonals >= 0))
+        at, shift, end = now[open_ends], diagonals[open_ends], ends[open_ends]
+        for bit in range(int(len(a)).bit_length(), -1, -1):
+            further = np.flatnonzero(at + (1 << bit) <= end)
+            start, skew = at[further], shift[further]
+            same = one.slices(start, start + (1 << bit)) == other.slices(start + skew, start + skew + (1 << bit))
+            at[further[same]] += 1 << bit
+        now[open_ends] = at
+        reached[1:-1] = now
+        if now[limit + len(b) - len(a)] >= len(a):
+            return True
+    return False
+
+
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn ``a`` into ``b``."""
     if abs(len(a) - len(b)) > limit:
@@ -77,4 +107,6 @@ def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     differ = np.flatnonzero(a[len(a) - short + head :][::-1] != b[len(b) - short + head :][::-1])
     tail = differ[0] if len(differ) else short - head
     a, b = a[head : len(a) - tail], b[head : len(b) - tail]
+    if limit > 30:
+        return within_many_edits(a, b, limit)
     return banded_edits(a, b, -limit, 2 * limit + 1, limit, 1 << limit, 1 << limit + len(b) - len(a)) is not None

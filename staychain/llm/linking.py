@@ -20,8 +20,8 @@ class Elements:
     ``of`` gives the set (array of long without repeats) of a content column, and ``allowed``
     a number for the size of a set: two linked items have at most the sum of their numbers
     in elements that only one of them has, and at most ``reach`` times the number of either.
-    ``blanks`` is for sets by which items can be equal and still not link: half of the most
-    elements that linked items differ in, and one.
+    ``blanks`` is 1 if items can link that differ from a third one in nothing they share, as
+    their sets may differ a little; it stands for an element that such items have in common.
     """
 
     of: Callable[[Column], Column]

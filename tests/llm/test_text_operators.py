@@ -15,7 +15,7 @@ import pytest
 
 from staychain.llm.components import connected_components
 from staychain.llm.decontaminate import WINDOW, Windows, find_leaks, without_leaks
-from staychain.llm.edits import banded_edits, edits_in_bands, within_edits
+from staychain.llm.edits import banded_edits, edits_in_bands, within_edits, within_many_edits
 from staychain.llm.jaccard_join import jaccard_components
 from staychain.llm.language_id import identify, train
 from staychain.llm.license_scan import LICENSES, scan_licenses
@@ -66,6 +66,7 @@ def test_banded_edits_match_the_full_table():
         found = banded_edits(codes(a), codes(b), -10, 30, 3, every, every)
         assert found == (best if best <= 3 else None)
         if a and b:
+            assert all(within_many_edits(codes(a), codes(b), limit) == (edit_distance(a, b) <= limit) for limit in range(abs(len(a) - len(b)), 10))
             assert edits_in_bands(codes(a), codes(b), np.arange(len(a)) - 10, 30, np.zeros(1, int), len(a), 3) == min(best, 4)
 
 
@@ -135,12 +136,28 @@ def test_repeated_lines_match_brute_force(spark):
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
-            if edit_distance(a, b) <= min(2, min(len(a), len(b)) // 30):
+            if edit_distance(a, b) <= min(len(a), len(b)) // 30:
                 group = [group[j] if g == group[i] else g for g in group]
     got = {r.doc_id for r in remove_repeated_lines(table(spark, list(enumerate(lines)))).where("removed_lines = 0").collect()}
     assert got == {group.index(g) for g in group} and len(got) > 5
 
 
+def test_edits_allowed_grow_with_the_length_of_lines(spark):
+    chance, rows, gone = random.Random(6), [], set()
+    for seed, words in enumerate([15, 18, 25, 50, 120, 400]):
+        line = text_of(100 + seed, words)
+        edits = len(line) // 30
+        for more in (0, 0, 1):
+            spots = chance.sample(range(0, len(line), 2), edits + more)
+            rows.append((len(rows) + 100, "".join("#" if i in spots else c for i, c in enumerate(line))))
+            gone |= set() if more else {len(rows) + 99}
+        rows.append((seed, line))
+    got = {r.doc_id: r.removed_lines for r in remove_repeated_lines(table(spark, rows)).collect()}
+    assert {doc for doc, removed in got.items() if removed} >= gone and not any(got[seed] for seed in range(6))
+    # One edit too many for the original, and as far from the other copies.
+    assert not any(got[doc] for doc in got if doc >= 100 and doc not in gone)
+
+
 def test_benchmark_passages_are_found_with_small_changes(spark):
     item = text_of(5, 40)
     changed = item[:50] + "zz" + item[52:120] + "-" + item[121:]
