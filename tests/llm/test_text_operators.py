@@ -116,9 +116,9 @@ def test_similar_texts_of_odd_rows(spark):
 def test_repeated_lines_stay_once(spark):
     line, short = text_of(1, 12), "Yes."
     near, far = line[:30] + "#" + line[31:], line[:10] + "######" + line[16:]
-    rows = [(2, f"{near}\n{short}\n{far}"), (1, f"{short}\n{line}\nown line number one"), (3, f"{line}\n{line}")]
+    rows = [(2, f"{near}\n{short}\n \n\n{far}\n \n"), (1, f"{short}\n{line}\nown line number one"), (3, f"{line}\n{line}")]
     got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(table(spark, rows)).collect()}
-    assert got == {1: (rows[1][1], 0), 2: (f"{short}\n{far}", 1), 3: ("", 2)}
+    assert got == {1: (rows[1][1], 0), 2: (f" \n\n{far}\n \n", 2), 3: ("", 2)}
     odd = remove_repeated_lines(table(spark, ODD))
     assert odd.columns == [*SCHEMA.replace(",", "").split()[::2], "removed_lines"]
     texts = Counter((r.doc_id, r.text) for r in odd.collect())
