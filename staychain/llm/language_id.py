@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from staychain.llm.tables import read_table
+from staychain.llm.tables import read_table, stored
 
 ORDER, DISCOUNT = 4, 0.75
 UNKNOWN = "und"
@@ -82,13 +82,20 @@ def count_runs(docs: DataFrame) -> DataFrame:
 
 
 class LanguageModels:
-    """Character models of several languages, in one sorted array for each length of runs."""
+    """Character models of several languages, in one sorted array for each length of runs.
+
+    ``counts`` has lang, run, n and total: how often any run with the same first characters
+    occurs, also those left out. What runs left out take of the total goes to shorter runs.
+    """
 
     def __init__(self, counts: pd.DataFrame):
         self.langs = sorted(counts.lang.unique())
         runs = np.unique(counts.run.to_numpy(np.uint32))
         table = np.zeros((len(runs), len(self.langs)))
         table[np.searchsorted(runs, counts.run), np.searchsorted(self.langs, counts.lang)] = counts.n
+        starts = np.unique(runs >> np.uint32(8))
+        totals = np.zeros((len(starts), len(self.langs)))
+        totals[np.searchsorted(starts, counts.run.to_numpy(np.uint32) >> np.uint32(8)), np.searchsorted(self.langs, counts.lang)] = counts.total
         # Shorter runs count by how many different characters stand before them.
         levels = [(runs, table)]
         for length in range(ORDER - 1, 0, -1):
@@ -104,15 +111,14 @@ class LanguageModels:
             total, kinds = np.zeros((2, len(before), len(self.langs)))
             np.add.at(total, place, n)
             np.add.at(kinds, place, n > 0)
-            left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            missing = totals - total if runs is levels[0][0] else 0
+            total = total + missing
+            left = np.where(total > 0, (DISCOUNT * kinds + missing) / np.maximum(total, 1), 1.0)
             shorter = lower[np.searchsorted(below, runs & np.uint32(256 ** len(self.levels) - 1))] if below is not None else lower
             lower = np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[place] + left[place] * shorter
             below = runs
             self.levels.append((runs, np.log(lower).astype(np.float32), before, np.log(left).astype(np.float32)))
-        share = table / np.maximum(table.sum(0), 1)
-        cost = -self.levels[-1][1].astype(float)
-        self.mean = (share * cost).sum(0)
-        self.spread = np.sqrt((share * cost**2).sum(0) - self.mean**2)
+        self.mean, self.spread = np.zeros((2, len(self.langs)))
 
     def _cost(self, runs: np.ndarray, length: int) -> np.ndarray:
         """The log-probability of the last character of each run, by language."""
@@ -147,15 +153,38 @@ class LanguageModels:
         return langs.tolist(), score, accepted
 
 
+def _usual_costs(counts: DataFrame, models: LanguageModels) -> pd.DataFrame:
+    """(lang, n, cost, square): for each language the number of all its runs, and the sums of their costs and squared costs."""
+
+    def convert(batches):
+        for batch in batches:
+            langs, runs, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("lang", "run", "n"))
+            if len(runs):
+                cost = -models._cost(runs.astype(np.uint32), ORDER)[np.arange(len(runs)), np.searchsorted(models.langs, langs.astype(str))].astype(float)
+                sums = pd.DataFrame({"lang": langs, "n": n, "cost": n * cost, "square": n * cost**2}).groupby("lang", as_index=False).sum()
+                yield pa.RecordBatch.from_pandas(sums.astype({"n": "int64"}), preserve_index=False)
+
+    sums = counts.mapInArrow(convert, "lang string, n long, cost double, square double")
+    return sums.groupBy("lang").agg(*[F.sum(c).alias(c) for c in ("n", "cost", "square")]).orderBy("lang").toPandas()
+
+
 def train(docs: DataFrame) -> LanguageModels:
     """Models of all languages in ``docs`` (text, lang), counted over all its rows.
 
     Rows with a null text or language are left out. Each model keeps its MAX_RUNS most
-    frequent runs, which bounds what reaches the Spark driver.
+    frequent runs, which bounds what reaches the Spark driver. How much is left to other
+    runs, and what text of the language usually costs, are worked out from all runs.
     """
+    counts = stored(count_runs(docs), "character-runs")
+    totals = counts.groupBy("lang", F.shiftright("run", 8).alias("start")).agg(F.sum("n").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run"))
-    rows = count_runs(docs).withColumn("rank", rank).where(F.col("rank") <= MAX_RUNS).select("lang", "run", "n")
-    return LanguageModels(rows.toPandas())
+    rows = counts.withColumn("rank", rank).where(F.col("rank") <= MAX_RUNS).withColumn("start", F.shiftright("run", 8))
+    models = LanguageModels(rows.join(totals, ["lang", "start"]).select("lang", "run", "n", "total").toPandas())
+    if models.langs:
+        usual = _usual_costs(counts, models).set_index("lang").reindex(models.langs)
+        models.mean = (usual.cost / usual.n).to_numpy()
+        models.spread = np.sqrt(np.maximum(usual.square / usual.n - models.mean**2, 0)).to_numpy()
+    return models
 
 
 def identify(docs: DataFrame, models: LanguageModels, keep: list[str] | None = None) -> DataFrame:

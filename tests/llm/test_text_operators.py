@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from staychain.llm import language_id
 from staychain.llm.components import connected_components
 from staychain.llm.decontaminate import WINDOW, Windows, find_leaks, without_leaks
 from staychain.llm.edits import banded_edits, edits_in_bands, within_edits, within_many_edits
@@ -211,6 +212,20 @@ def test_languages_of_held_out_texts(spark):
     assert identify(table(spark, ODD), train(table(spark, []).limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_with_rare_runs_are_accepted_however_large_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_RUNS", 300)
+    chance = random.Random(8)
+    # Made-up text with many different characters, of which some are far more frequent.
+    letters, weights = [chr(0x4E00 + i) for i in range(200)], [1 / (i + 1) for i in range(200)]
+    texts = ["".join(chance.choices(letters, weights, k=400)) for _ in range(200)]
+    counts = language_id.count_runs(table(spark, [(i, t, "zh", "a") for i, t in enumerate(texts[:150])])).toPandas()
+    for times in (1, 1000):
+        larger = spark.createDataFrame(counts.assign(n=counts.n * times))
+        monkeypatch.setattr(language_id, "count_runs", lambda docs: larger)
+        accepted = train(table(spark, ODD)).judge(texts[150:])[2]
+        assert accepted.mean() > 0.95
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, text_of(i, 80) if i % 2 else text_of(i, 80).upper().replace(" ", "!! ")) for i in range(120)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(80)] + [(None, 1), (81, None)], "doc_id long, quality int")
