@@ -24,8 +24,11 @@ LICENSES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -57,11 +60,27 @@ def _telling_words(pairs: Sequence[str], least: float) -> set[str]:
     return set(longest[: lacking + 1])
 
 
+def _runs_of_blocks(most: Column) -> Column:
+    """Two or more neighbouring blocks of the text at a time, of ``most`` words together."""
+    blocks = F.filter(F.split("text", r"\n[ \t\r]*\n\s*"), lambda b: b.rlike(r"[\p{L}\p{N}]"))
+    # Words up to each block.
+    before = F.aggregate(blocks, F.array(F.lit(0)), lambda sums, b: F.concat(sums, F.array(F.element_at(sums, -1) + F.size(_words(b)))))
+    numbered = F.struct(blocks.alias("blocks"), before.alias("before"))
+
+    def of(text: Column) -> Column:
+        n = F.size(text["blocks"])
+        ends = lambda i: F.filter(F.sequence(i + 2, F.least(n, i + most)), lambda j: F.get(text["before"], j) - F.get(text["before"], i) <= most)
+        run = lambda i, j: F.struct(F.lit("blocks").alias("part"), F.concat_ws("\n\n", F.slice(text["blocks"], i + 1, j - i)).alias("passage"))
+        return F.flatten(F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.transform(ends(i), lambda j: run(i, j))))
+
+    return F.get(F.transform(F.array(numbered), lambda text: F.when(F.size(text["blocks"]) > 1, of(text))), F.lit(0))
+
+
 def scan_licenses(docs: DataFrame, licenses: Sequence[tuple[str, str]] = LICENSES, least: float = 0.8) -> DataFrame:
     """(doc_id, license, score, part, passage) for each passage that is worded like a licence.
 
     ``docs`` has doc_id and text; other columns are ignored. A passage is a line, a
-    block between blank lines, or the whole text, as part says. Score is the Dice
+    block between blank lines, a run of neighbouring blocks, or the whole text, as part says. Score is the Dice
     coefficient of the sets of word pairs with the closest template, ``least`` or more; of
     equally close ones the first by name counts. Case, punctuation and spacing are
     ignored. Passages with more word pairs than fit any template, counting repeats, are
@@ -84,7 +103,8 @@ def scan_licenses(docs: DataFrame, licenses: Sequence[tuple[str, str]] = LICENSE
     whole = F.array(F.struct(F.lit("text").alias("part"), F.col("text").alias("passage")))
     blocks = F.filter(split("block", r"\n[ \t\r]*\n\s*"), lambda p: p["passage"].contains("\n"))
     several = F.col("text").rlike(r"\n[ \t\r]*\n")
-    passages = F.concat(split("line", "\n"), F.when(several, blocks).otherwise(none), F.when(F.col("text").contains("\n"), whole).otherwise(none))
+    passages = F.concat(split("line", "\n"), F.when(several, blocks).otherwise(none),
+                        F.coalesce(F.when(several, _runs_of_blocks(F.lit(int(most) + 1))), none), F.when(F.col("text").contains("\n"), whole).otherwise(none))
     # Stored, so that only these few texts are cut into passages.
     likely = stored(docs.select("doc_id", F.col("text").cast("string").alias("text")).where(holds(F.col("text"))), "likely-licensed")
     found = likely.select("doc_id", F.explode(passages).alias("p")).select("doc_id", "p.*").where(holds(F.col("passage")))

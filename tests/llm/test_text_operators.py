@@ -241,3 +241,12 @@ def test_licences(spark):
     rows = [(1, f"{text_of(1, 9)}\nReleased under the MIT license\n"), (2, mit.replace("Software", "Program", 1)), (3, text_of(2, 50)), (4, "the license of the public"), *ODD]
     got = {(r.doc_id, r.license, r.part) for r in scan_licenses(table(spark, rows)).collect()}
     assert got == {(1, "MIT", "line"), (2, "MIT", "line")}
+
+
+def test_licences_of_several_paragraphs_inside_a_text(spark):
+    mit = next(text for name, text in LICENSES if name == "MIT" and len(text) > 100)
+    paragraphs = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    rows = [(1, f"{text_of(1, 300)}\n\n{paragraphs}\n\n{text_of(2, 300)}"), (2, gpl), *ODD]
+    got = {(r.doc_id, r.license) for r in scan_licenses(table(spark, rows)).collect()}
+    assert got == {(1, "MIT"), (2, "GPL-2.0-or-later")}
