@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, reduce
 from operator import or_
 
 import numpy as np
@@ -36,15 +36,41 @@ DICTIONARY_BYTES = 65_536
 BLOCK_BYTES = 1 << 20
 # Ids that reading hands on at a time.
 OUTPUT_BYTES = 1 << 24
-# Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+# A Python worker remembers the ids of up to twice as many words, besides those of one text.
+KNOWN_WORDS = 400_000
+
+
+def _bytes(ids: Sequence[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+class KnownWords(dict):
+    """Ids by word, found where they are missing."""
+
+    def __init__(self, tokenizer, earlier: dict):
+        self.tokenizer, self.model, self.earlier = tokenizer, tokenizer.model, earlier
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            letters = word.rstrip(b".,;:!?")
+            plain = letters.lower()
+            if not letters.isalpha():
+                ids = _bytes(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            elif plain == word:
+                ids = _bytes([token.id for token in self.model.tokenize(word.decode())])
+            else:
+                ids = self[plain] + self[word[len(letters) :]]
+        self[word] = ids
+        return ids
 
 
 class Encoder:
     """Ids of texts as little-endian 32-bit integers, with ``end_id`` after each text.
 
-    ``by_word`` is for tokenizers that drop white space before they look at words. Texts
-    are then cut at ASCII white space, and a word is encoded only where it is new.
+    ``by_word`` is for tokenizers that drop white space, ignore case and keep letters apart from
+    punctuation. Texts are then cut at ASCII white space, known words are not encoded again,
+    and words of small letters go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: str, end_id: int | None, by_word: bool):
@@ -52,27 +78,22 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.end = b"" if end_id is None else self._bytes([end_id])
-        self.by_word, self.known = by_word, {}
+        self.end = b"" if end_id is None else _bytes([end_id])
+        self.words = KnownWords(self.tokenizer, {}) if by_word else None
 
-    @staticmethod
-    def _bytes(ids: Sequence[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+    def __call__(self, text: str) -> bytes:
+        if self.words is None:
+            return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
+        if len(self.words) > KNOWN_WORDS:
+            self.words.earlier = {}
+            self.words = KnownWords(self.tokenizer, self.words)
+        return b"".join(map(self.words.__getitem__, text.encode().split())) + self.end
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [self._bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str | None) -> bytes:
-        if not self.by_word:
-            return self._encode([text or ""])[0] + self.end
-        words = (text or "").encode().split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode([w.decode() for w in new])))
-        return b"".join(map(self.known.__getitem__, words)) + self.end
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, end_id: int | None, by_word: bool) -> Encoder:
+    """An encoder that a Python worker keeps between its tasks."""
+    return Encoder(tokenizer, end_id, by_word)
 
 
 def _dictionary(docs: DataFrame, encoder: tuple) -> bytes:
@@ -80,7 +101,7 @@ def _dictionary(docs: DataFrame, encoder: tuple) -> bytes:
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_TEXTS)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = Encoder(*encoder)
+        ids_of = _encoder(*encoder)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([ids_of(t) for t in batch.column("text").to_pylist()], pa.binary())], ["ids"])
 
@@ -96,8 +117,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     ``docs`` has doc_id and text; other columns are ignored. ``tokenizer_file`` is a file of the
     ``tokenizers`` library, read on the machine that runs the Spark driver. ``end_id`` follows
-    the ids of each document. Set ``by_word`` for a tokenizer that drops white space: ids stay
-    the same, and repeated words are encoded once. Null texts count as empty. Rows with
+    the ids of each document. Set ``by_word`` for a tokenizer that drops white space, ignores case
+    and keeps letters apart from punctuation: ids stay the same, and repeated words are encoded once. Null texts count as empty. Rows with
     equal doc_id are kept, in order of their texts; a null doc_id comes first. Bytes that are not
     UTF-8 count as U+FFFD. Texts of any length are encoded whole.
     """
@@ -116,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, dictionary = shared.value
-        ids_of = Encoder(*encoder)
+        ids_of = _encoder(*encoder)
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         start, entries, frames, size = 0, [], [], 0
 
