@@ -1,143 +1,146 @@
-"""Incremental refresh of stored results after source rows arrive.
+"""Keep a stored study current as source files arrive.
 
-Every result of the study is per person: a person's chains, markers and
-cohort rows depend only on that person's rows (plus the vocabulary). A
-refresh therefore
+Every row of the chain table and of the cohort depends on one person's rows, the
+vocabulary and the study's settings. A refresh compares the list of source files with
+the one stored beside the results. Where files were only added, the persons in them are worked
+out anew and replaced in their buckets; all other buckets keep their files. Reports
+over all persons are then drawn up from the stored tables. A changed or missing file,
+another vocabulary or other settings lead to a full run. Without new files nothing is written.
 
-1. digests each source table per person (row count and two sums of row
-   hashes), a map-side aggregation with one row per person;
-2. compares the digests with those stored beside the result, which finds
-   persons with added, changed or removed rows;
-3. recomputes the result for those persons only, keeps the stored rows of
-   everyone else, and commits both as a new version of the stored table.
-
-A change of the vocabulary or of the parameters rebuilds the whole result.
-With nothing changed nothing is written, so running twice changes nothing.
+Tables and reports of a refresh become visible together.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staychain.operators.membership import MAX_LITERAL_IDS, bounded_ids
-from staychain.plans.cohort import merged_adult_chains, survival_cohort_of
+from staychain import presets
+from staychain.plans.cohort import cohort_sizes, insulin_distribution, merged_adult_chains, survival_cohort_of
+from staychain.plans.diagnostics import site_rate_histogram, site_summary, site_thresholds
 from staychain.plans.markers import chain_markers
 from staychain.session import materialize
-from staychain.sources.cdm import CdmFrames, bundle
-from staychain.sources.versioned import VersionedTable
+from staychain.sources.buckets import PersonBuckets
+from staychain.sources.cdm import CdmFrames, bundle, load_cdm, table_files
+from staychain.sources.files import CSV_OPTIONS
+from staychain.sources.versioned import Attempt
 
 CHAIN_TABLES = ("visit_occurrence", "procedure_occurrence", "drug_exposure", "measurement", "observation")
 COHORT_TABLES = (*CHAIN_TABLES, "person", "death", "condition_occurrence")
 VOCABULARY = ("concept", "concept_ancestor")
 
 
-def _row_hashes(df: DataFrame):
-    """Two row hashes as exact decimals, so per-person sums cannot overflow however many rows."""
-    cols = [F.col(c) for c in df.columns]
-    return F.hash(*cols).cast("decimal(38,0)"), F.xxhash64(*cols).cast("decimal(38,0)")
-
-
-def person_digests(cdm, tables: Sequence[str]) -> DataFrame:
-    """(table_name, person_id, rows, h1, h2): a per-person digest of each table's rows."""
-    parts = []
-    for name in tables:
-        df = cdm.table(name)
-        h1, h2 = _row_hashes(df)
-        parts.append(
-            df.groupBy("person_id").agg(
-                F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
-            ).select(F.lit(name).alias("table_name"), "person_id", "rows", "h1", "h2")
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def table_fingerprint(cdm, tables: Sequence[str]) -> str:
-    """A fingerprint of whole (small) tables, such as the vocabulary."""
-    parts = []
-    for name in tables:
-        df = cdm.table(name)
-        h1, h2 = _row_hashes(df)
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")).first()
-        parts.append([name, row["n"], str(row["a"]), str(row["b"])])
-    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
-
-
-def changed_persons(now: DataFrame, before: DataFrame) -> DataFrame:
-    """Distinct person ids whose digest differs in any table (rows added, changed or removed)."""
-    keys = ["table_name", "person_id"]
-    a = now.select(*keys, *[F.col(c).alias(f"a_{c}") for c in ("rows", "h1", "h2")])
-    b = before.select(*keys, *[F.col(c).alias(f"b_{c}") for c in ("rows", "h1", "h2")])
-    differs = ~(
-        F.col("a_rows").eqNullSafe(F.col("b_rows"))
-        & F.col("a_h1").eqNullSafe(F.col("b_h1"))
-        & F.col("a_h2").eqNullSafe(F.col("b_h2"))
-    )
-    return a.join(b, keys, "full_outer").where(differs).select("person_id").distinct()
-
-
-def restrict(cdm, persons: DataFrame | list, tables: Sequence[str]) -> CdmFrames:
-    """The bundle with the person-keyed ``tables`` limited to ``persons``; the vocabulary untouched."""
+@dataclass(frozen=True)
+class Settings:
+    """What a study may choose: the visit gap of a chain and the thresholds of intensive monitoring."""
+
+    gap_hours: float = presets.GAP_HOURS
+    rate_min_threshold: float = presets.RATE_MIN_THRESHOLD
+    rate_raw_threshold: float = presets.RATE_RAW_THRESHOLD
+    min_types_threshold: int = presets.MIN_TYPES_THRESHOLD
+
+
+def restrict(cdm, persons: DataFrame, tables: Sequence[str]) -> CdmFrames:
+    """The bundle with the person-keyed ``tables`` limited to ``persons`` (distinct ids); the vocabulary untouched."""
     frames = dict(cdm._frames) if isinstance(cdm, CdmFrames) else bundle(cdm)._frames
-    for name in tables:
-        df = frames[name]
-        if isinstance(persons, list):
-            frames[name] = df.where(F.col("person_id").isin(persons))
-        else:
-            frames[name] = df.join(persons.select("person_id").distinct(), "person_id", "left_semi")
-    return CdmFrames(cdm.spark, frames)
+    return CdmFrames(cdm.spark, frames | {name: frames[name].join(persons, "person_id", "left_semi") for name in tables})
+
+
+def persons_in_new_files(spark: SparkSession, tables: Sequence[str], before: dict, now: dict) -> DataFrame | None:
+    """Distinct ids of the persons in files that are in ``now`` but not in ``before``.
 
+    None where a file of ``before`` has changed or is gone: then anybody's rows may differ.
+    """
+    if any(now[t].get(name) != state for t in tables for name, state in before[t].items()):
+        return None
+    added = [[name for name in now[t] if name not in before[t]] for t in tables]
+    ids = [spark.read.parquet(*names).select(F.col("person_id").cast("long").alias("person_id")) for names in added if names]
+    none = spark.createDataFrame([], "person_id long")
+    return materialize(reduce(DataFrame.unionByName, ids, none).where("person_id IS NOT NULL").distinct())
 
-def refresh_store(
-    cdm,
+
+def refresh(
+    spark: SparkSession,
+    source: str,
     path: str,
-    build: Callable[[object], DataFrame],
     tables: Sequence[str],
-    params: dict,
-) -> DataFrame:
-    """Bring the result stored at ``path`` up to date with the sources of ``cdm``; return it."""
-    spark: SparkSession = cdm.spark
-    store = VersionedTable(spark, path)
-    meta = {"vocabulary": table_fingerprint(cdm, VOCABULARY), "params": params}
-    digests = materialize(person_digests(cdm, tables))
-    previous = store.current()
-    if previous is None or store.metadata() != meta:
-        store.commit({"data": build(cdm), "digests": digests}, meta)
-        return store.read("data")
-    changed = materialize(changed_persons(digests, store.read("digests")))
-    ids = bounded_ids(changed, "person_id", MAX_LITERAL_IDS)
-    if ids is not None and not ids:
-        return store.read("data")
-    persons = ids if ids is not None else changed
-    fresh = build(restrict(cdm, persons, tables))
-    stored = store.read("data")
-    kept = stored.where(~F.col("person_id").isin(persons)) if isinstance(persons, list) else stored.join(
-        changed, "person_id", "left_anti"
-    )
-    store.commit({"data": kept.unionByName(fresh.select(*stored.columns)), "digests": digests}, meta)
-    return store.read("data")
-
-
-def build_chain_table(cdm) -> DataFrame:
-    return chain_markers(cdm)
-
-
-def build_cohort(cdm) -> DataFrame:
-    return survival_cohort_of(merged_adult_chains(cdm, materialize(chain_markers(cdm, keep_key=True))))
-
-
-def refresh_chain_table(cdm, path: str) -> DataFrame:
+    build: Callable[[object, Settings], dict[str, DataFrame]],
+    settings: Settings = Settings(),
+    buckets: int | None = None,
+    write_reports: Callable[[Attempt, dict[str, DataFrame]], None] | None = None,
+) -> PersonBuckets:
+    """Bring what is stored at ``path`` up to date with the files of ``source``.
+
+    ``build`` works out the stored tables from a bundle of source tables, of which
+    ``tables`` are keyed by person. ``source`` is a folder or ``catalog:<database>``.
+    """
+    cdm, results = load_cdm(spark, source), PersonBuckets(spark, path)
+    before, files = results.metadata(), {t: table_files(spark, source, t) for t in (*tables, *VOCABULARY)}
+    if before and before["settings"] == asdict(settings) and before["files"] == files:
+        return results
+    persons = None
+    if before and before["settings"] == asdict(settings) and all(before["files"][t] == files[t] for t in VOCABULARY):
+        persons = persons_in_new_files(spark, tables, before["files"], files)
+    fresh = build(cdm if persons is None else restrict(cdm, persons, tables), settings)
+    results.update(results.begin(), fresh, persons, {"settings": asdict(settings), "files": files}, buckets, write_reports)
+    return results
+
+
+def _chains(cdm, settings: Settings) -> dict[str, DataFrame]:
+    return {"chains": chain_markers(cdm, **asdict(settings))}
+
+
+def _adults(cdm, settings: Settings) -> dict[str, DataFrame]:
+    return {"adults": merged_adult_chains(cdm, materialize(chain_markers(cdm, **asdict(settings), keep_key=True)))}
+
+
+def _study(cdm, settings: Settings) -> dict[str, DataFrame]:
+    chains = materialize(chain_markers(cdm, **asdict(settings)))
+    return {"chains": chains, "adults": merged_adult_chains(cdm, chains)}
+
+
+def _write_reports(attempt: Attempt, tables: dict[str, DataFrame]) -> None:
+    chains, adults = tables["chains"], tables["adults"]
+    cohort = survival_cohort_of(adults)
+    reports = {
+        "site_summary": site_summary(chains), "site_thresholds": site_thresholds(chains), "site_rate_histogram": site_rate_histogram(chains),
+        "cohort": cohort, "cohort_sizes": cohort_sizes(adults), "insulin_distribution": insulin_distribution(cohort),
+    }
+    for name, report in reports.items():
+        attempt.write(name, report, "csv", CSV_OPTIONS)
+
+
+def refresh_chain_table(spark: SparkSession, source: str, path: str, settings: Settings = Settings(), buckets: int | None = None) -> DataFrame:
     """Keep the chain table at ``path`` equal to the chain job over all current rows."""
-    return refresh_store(cdm, path, build_chain_table, CHAIN_TABLES, {"job": "chain_markers"})
+    return refresh(spark, source, path, CHAIN_TABLES, _chains, settings, buckets).table("chains")
 
 
-def refresh_cohort(cdm, path: str) -> DataFrame:
+def refresh_cohort(spark: SparkSession, source: str, path: str, settings: Settings = Settings(), buckets: int | None = None) -> DataFrame:
     """Keep the cohort at ``path`` equal to the cohort job over all current rows."""
-    return refresh_store(cdm, path, build_cohort, COHORT_TABLES, {"job": "survival_cohort"})
+    return survival_cohort_of(refresh(spark, source, path, COHORT_TABLES, _adults, settings, buckets).table("adults"))
+
+
+def refresh_study(spark: SparkSession, source: str, path: str, settings: Settings = Settings(), buckets: int | None = None) -> PersonBuckets:
+    """Keep the chain table, the site reports and the cohort at ``path`` current, together.
+
+    The tables ``chains`` and ``adults`` are read with ``table(name)``. The folders
+    ``part_path(name)`` hold text with a header: ``site_summary``, ``site_thresholds``,
+    ``site_rate_histogram``, ``cohort``, ``cohort_sizes`` and ``insulin_distribution``.
+    """
+    return refresh(spark, source, path, COHORT_TABLES, _study, settings, buckets, _write_reports)
+
+
+def study_overview(study: PersonBuckets) -> DataFrame:
+    """Per site of a stored study: chains, intensive ones, the 75th percentile of monitoring, cohort rows and deaths."""
+    chains = study.table("chains").groupBy("src_name").agg(
+        F.count(F.lit(1)).alias("chains"), F.count_if("icu_level_care").alias("icu_chains"))
+    thresholds = study.spark.read.options(**CSV_OPTIONS).csv(study.part_path("site_thresholds")).select(
+        F.col("src_name").cast("int").alias("src_name"), F.col("p75_comb").cast("double").alias("p75_comb"))
+    cohort = survival_cohort_of(study.table("adults")).groupBy("src_name").agg(
+        F.count(F.lit(1)).alias("cohort_rows"), F.count_if(F.col("status") == 1).alias("deaths"))
+    return chains.join(thresholds, "src_name", "left").join(cohort, "src_name", "left").fillna(0, ["cohort_rows", "deaths"]).select(
+        "src_name", "chains", "icu_chains", "p75_comb", "cohort_rows", "deaths")

@@ -34,6 +34,18 @@ def _raw_table(spark: SparkSession, source: str, table: str) -> DataFrame:
         return spark.read.parquet(f"{base}/{table}")
 
 
+def table_files(spark: SparkSession, source: str, table: str) -> dict[str, list[int]]:
+    """Size and modification time of each file that the table is read from."""
+    names = set(_raw_table(spark, source, table).inputFiles())
+    out = {}
+    for folder in {name.rsplit("/", 1)[0] for name in names}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(folder))
+        for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path):
+            if status.getPath().toUri().toString() in names or status.getPath().toString() in names:
+                out[status.getPath().toString()] = [status.getLen(), status.getModificationTime()]
+    return out
+
+
 def check_columns(df: DataFrame, schema: T.StructType, table: str) -> None:
     """Raise ``SchemaMismatch`` unless every declared column is present with an accepted type."""
     found = {f.name: f.dataType for f in df.schema.fields}

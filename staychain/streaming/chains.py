@@ -7,9 +7,9 @@ frame tagged with the table name) and, for each micro-batch:
 1. writes the batch's rows of each table as log parts of the version
    numbered after the batch;
 2. finds the persons the batch touches;
-3. recomputes the result for those persons from all logs so far and writes
-   it, with the stored rows of every other person, into the same version,
-   which is then committed. A replayed batch whose version is committed is
+3. recomputes the result for those persons from all logs so far and replaces
+   their rows in the same version, which is then committed; buckets without
+   such persons keep their files. A replayed batch whose version is committed is
    skipped; one that was cut short starts a fresh attempt.
 
 A late row can merge, split or renumber a person's chains, so the person's
@@ -30,12 +30,12 @@ from staychain.plans.cohort import glucose_hold_durations, glucose_readings, twa
 from staychain.plans.concepts import build_concept_sets
 from staychain.plans.episodes import chain_windows
 from staychain.plans.markers import chain_markers
-from staychain.operators.membership import bounded_ids
 from staychain.plans.refresh import restrict
 from staychain.session import materialize
+from staychain.sources.buckets import PersonBuckets
 from staychain.sources.cdm import CdmFrames, conform, load_cdm
 from staychain.sources.schemas import CDM_SCHEMAS
-from staychain.sources.versioned import Attempt, VersionedTable, exists, read_text
+from staychain.sources.versioned import Attempt, exists, read_text
 
 
 def stream_tables(spark: SparkSession, landing: dict[str, str], max_files: int = 1) -> DataFrame:
@@ -60,14 +60,14 @@ class StreamedResult:
     """The stored result of a streaming job: one committed version per micro-batch.
 
     Each version holds the batch's rows of every streamed table (its log
-    parts) and the whole result after the batch; the logs of all committed
+    parts) and the result after the batch; the logs of all committed
     versions together are every row processed so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str]):
         self.spark = spark
         self.tables = tuple(tables)
-        self.store = VersionedTable(spark, f"{folder.rstrip('/')}/result")
+        self.store = PersonBuckets(spark, f"{folder.rstrip('/')}/result")
         self._committed: dict[int, str] = {}
 
     def log_paths(self, table: str) -> list[str]:
@@ -135,16 +135,9 @@ def run_stream(
             persons = materialize(batch.select("person_id").where(F.col("person_id").isNotNull()).distinct())
         finally:
             batch.unpersist()
-        ids = bounded_ids(persons, "person_id")
         frames = CdmFrames(spark, {**static, **result.logs(attempt)})
-        fresh = build(restrict(frames, ids if ids is not None else persons, person_tables))
-        stored = result.store.read("data")
-        if stored is None:
-            merged = fresh
-        else:
-            merged = stored.join(persons, "person_id", "left_anti").unionByName(fresh.select(*stored.columns))
-        attempt.write("data", merged)
-        attempt.commit({"batch": batch_id, "stream": _stream_id(spark, checkpoint)})
+        fresh = build(restrict(frames, persons, person_tables))
+        result.store.update(attempt, {"data": fresh}, persons, {"batch": batch_id, "stream": _stream_id(spark, checkpoint)})
 
     query = (
         stream_tables(spark, landing, max_files)
@@ -154,7 +147,7 @@ def run_stream(
         .start()
     )
     query.awaitTermination()
-    stored = result.store.read("data")
+    stored = result.store.table("data")
     return build(CdmFrames(spark, {**static, **result.logs()})) if stored is None else stored
 
 

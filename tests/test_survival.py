@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from staychain.operators.prefix_scan import running_sums
-from staychain.plans.survival import COX_TERMS, cox_model, kaplan_meier
+from staychain.plans.site_validation import auc_by_group
+from staychain.plans.survival import COX_TERMS, EVIDENCE, cox_model, kaplan_meier, mortality_risk_model
 
 
 def test_running_sums_match_pandas_with_a_dominant_group(spark):
@@ -103,3 +104,15 @@ def test_survival_models_on_the_distributed_path(spark, monkeypatch):
             s *= 1 - d / n
             row = window[(window.insulin_bin == g) & (window.survival_time == t)].iloc[0]
             assert row.survival == pytest.approx(s, rel=1e-9)
+
+
+def test_risk_model_finds_a_planted_signal(spark):
+    # Made-up chains whose deaths depend on age and on having a procedure.
+    rng = np.random.default_rng(8)
+    pdf = small_cohort(8, 600).drop(columns=["insulin_bin", "comorbidity_score", "survival_time"]).assign(
+        person_id=np.arange(600), src_name=1, chain_id=1, global_chain_id=[f"{i}-1-1" for i in range(600)], insulin_count=1, twa_glucose=120.0)
+    evidence = pd.DataFrame({name: rng.integers(0, 2, 600) for name in EVIDENCE}).assign(person_id=pdf.person_id, src_name=1, chain_id=1)
+    pdf["status"] = (rng.random(600) < 1 / (1 + np.exp(8 - 0.1 * pdf.age - 2 * evidence.has_procedure))).astype(int)
+    scored = mortality_risk_model(spark.createDataFrame(pdf), spark.createDataFrame(evidence))
+    auc = {r.split: r.auc for r in auc_by_group(scored.withColumn("died", scored.status == 1), "split", "risk", "died").collect()}
+    assert scored.count() == 600 and auc["test"] > 0.75 and auc["train"] > 0.75
