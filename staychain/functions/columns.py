@@ -39,6 +39,11 @@ def minute_of(ts: Column | str) -> Column:
     return F.date_trunc("minute", _col(ts))
 
 
+def minute_number(ts: Column | str) -> Column:
+    """Whole minutes from 1970-01-01 to a timestamp (session zone UTC)."""
+    return F.floor(F.unix_micros(_col(ts).cast("timestamp")) / F.lit(60_000_000))
+
+
 def per_hour(count: Column | str, hours: Column | str) -> Column:
     """``count / hours``; 0.0 when hours is 0 or the count is 0 or null.
 

@@ -18,34 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staychain import presets
-from staychain.plans.cohort import merged_adult_chains, survival_cohort_of
+from staychain.plans.cohort import merged_adult_chains, write_cohort
 from staychain.plans.concepts import build_concept_sets
 from staychain.plans.diagnostics import site_diagnostics, site_threshold_reports
 from staychain.plans.markers import chain_markers, write_chain_table
 from staychain.plans.storage import write_concept_sets
-from staychain.session import checkpoint_root
-from staychain.sources.cdm import CDM_TABLES, load_cdm
-from staychain.sources.files import csv_folder, persist_chains
-from staychain.sources.versioned import MARKER, VersionedTable, _fs, exists, write_text
+from staychain.session import checkpoint_root, materialize
+from staychain.sources.cdm import CDM_TABLES, load_cdm, table_files
+from staychain.sources.files import CHAIN_TABLE_NAME, csv_folder, persist_chains
+from staychain.sources.versioned import MARKER, VersionedTable, exists, write_text
 
 STAGES = ("concept_sets", "chains", "site_diagnostics", "site_thresholds", "persist", "cohort")
 # Version of the stage output layout; part of every fingerprint, so outputs in an
 # older layout are never taken for finished stages.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def source_fingerprint(spark: SparkSession, source: str, tables=CDM_TABLES) -> str:
     """Names, sizes and modification times of every source file."""
-    entries = []
-    for table in tables:
-        for candidate in (f"{source.rstrip('/')}/{table}.parquet", f"{source.rstrip('/')}/{table}"):
-            fs, p = _fs(spark, candidate)
-            if fs.exists(p):
-                it = fs.listFiles(p, True)
-                while it.hasNext():
-                    st = it.next()
-                    entries.append([table, st.getPath().toString(), st.getLen(), st.getModificationTime()])
-                break
+    entries = [[table, name, *state] for table in tables for name, state in table_files(spark, source, table).items()]
     return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()[:20]
 
 
@@ -121,12 +112,17 @@ def study_run(
         return None
 
     if persist_schema is not None:
-        persist_chains(chain_table, persist_schema)
+        persist = Stage(spark, root, "persist", _fingerprint("persist", chains.fingerprint, persist_schema))
+        if not (persist.done and spark.catalog.tableExists(f"{persist_schema}.{CHAIN_TABLE_NAME}")):
+            persist_chains(chain_table, persist_schema)
+            if not persist.done:
+                persist.commit()
+    if stop_after == "persist":
+        return None
 
     cohort = Stage(spark, root, "cohort", _fingerprint("cohort", src, chains.fingerprint))
     if not cohort.done:
-        merged = merged_adult_chains(cdm, chain_table)
-        VersionedTable(spark, f"{cohort.folder}/data").commit({"data": survival_cohort_of(merged)})
+        write_cohort(materialize(merged_adult_chains(cdm, chain_table)), cohort.folder)
         cohort.commit()
 
     def text(path: str) -> DataFrame:
@@ -137,7 +133,7 @@ def study_run(
         ("site_summary", text(f"{diag.folder}/site_summary")),
         ("site_thresholds", text(f"{thresholds.folder}/site_thresholds")),
         ("site_rate_histogram", text(f"{thresholds.folder}/site_rate_histogram")),
-        ("cohort", VersionedTable(spark, f"{cohort.folder}/data").read("data")),
+        ("cohort", text(f"{cohort.folder}/cohort")),
     ]
     out = None
     for name, df in outputs:

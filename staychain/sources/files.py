@@ -56,13 +56,14 @@ def read_chain_table_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("chain_id", F.regexp_extract(F.col("global_chain_id"), r"-(\d+)$", 1).cast("int"))
 
 
+CHAIN_TABLE_NAME = "icu_visits_with_chains"
 FLAG_COLUMNS = ("icu_level_care", "has_procedure", "has_drugs")
 
 
 def persist_chains(
     chains: DataFrame,
     schema: str | None = "scratch",
-    table: str = "icu_visits_with_chains",
+    table: str = CHAIN_TABLE_NAME,
     buckets: int | None = None,
     location: str | None = None,
 ) -> str | None:
@@ -73,29 +74,25 @@ def persist_chains(
     person read one bucket, and flag filters skip row groups by their
     statistics. The schema is created when missing. The table is external:
     its files go to a new version under ``location`` (default: below the
-    schema's location), and replacing an earlier table of that name swaps
-    only the catalog entry, so no files are deleted. A managed table of that
-    name is left alone and reported as an error. With ``schema=None`` nothing
-    is written and ``None`` is returned.
+    schema's location). It takes the place of an earlier table of that name once
+    it is complete. No files are deleted: an external table only leaves the
+    catalog, and a managed one is kept as ``<table>_replaced_<id>``. With
+    ``schema=None`` nothing is written and ``None`` is returned.
     """
     if schema is None:
         return None
     spark = chains.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    name = f"`{schema}`.`{table}`"
-    if spark.catalog.tableExists(f"{schema}.{table}"):
-        kind = spark.catalog.getTable(f"{schema}.{table}").tableType
-        if kind != "EXTERNAL":
-            raise RuntimeError(f"{schema}.{table} exists as a {kind} table; not replacing it")
-        spark.sql(f"DROP TABLE {name}")
+    name, run = f"`{schema}`.`{table}`", uuid.uuid4().hex[:12]
     if location is None:
         db_location = spark.sql(f"DESCRIBE SCHEMA `{schema}`").where("info_name = 'Location'").first()["info_value"]
         location = f"{db_location.rstrip('/')}/{table}_files"
     store = VersionedTable(spark, location)
     numbers = store._numbers()
     version = (numbers[-1] if numbers else 0) + 1
-    folder = f"{store.folder(version)}/attempt-{uuid.uuid4().hex[:12]}"
+    folder = f"{store.folder(version)}/attempt-{run}"
+    new = f"`{schema}`.`{table}_new_{run}`"
     (
         chains.select(*CHAIN_COLUMNS)
         .repartition(n, "person_id")
@@ -105,8 +102,12 @@ def persist_chains(
         .partitionBy("src_name")
         .bucketBy(n, "person_id")
         .sortBy(*FLAG_COLUMNS)
-        .saveAsTable(name)
+        .saveAsTable(new)
     )
+    if spark.catalog.tableExists(f"{schema}.{table}"):
+        external = spark.catalog.getTable(f"{schema}.{table}").tableType == "EXTERNAL"
+        spark.sql(f"DROP TABLE {name}" if external else f"ALTER TABLE {name} RENAME TO `{schema}`.`{table}_replaced_{run}`")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
     return name
 
 

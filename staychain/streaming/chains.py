@@ -22,15 +22,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staychain import presets
 from staychain.plans.cohort import glucose_hold_durations, glucose_readings, twa_glucose
 from staychain.plans.concepts import build_concept_sets
 from staychain.plans.episodes import chain_windows
 from staychain.plans.markers import chain_markers
-from staychain.plans.refresh import restrict
+from staychain.plans.refresh import Settings, restrict
 from staychain.session import materialize
 from staychain.sources.buckets import PersonBuckets
 from staychain.sources.cdm import CdmFrames, conform, load_cdm
@@ -155,16 +157,18 @@ def _vocabulary(cdm) -> dict[str, DataFrame]:
     return {"concept": cdm.concept, "concept_ancestor": cdm.concept_ancestor}
 
 
-def streaming_chain_windows(spark: SparkSession, source: str, landing: str, folder: str) -> DataFrame:
+def streaming_chain_windows(spark: SparkSession, source: str, landing: str, folder: str, gap_hours: float = presets.GAP_HOURS) -> DataFrame:
     """Chains kept current as visit rows arrive in ``landing``."""
     cdm = load_cdm(spark, source)
     return run_stream(
         spark, {"visit_occurrence": landing}, folder, _vocabulary(cdm),
-        lambda frames: chain_windows(frames.visit_occurrence),
+        lambda frames: chain_windows(frames.visit_occurrence, gap_hours),
     )
 
 
-def streaming_chain_markers(spark: SparkSession, source: str, landing: dict[str, str], folder: str) -> DataFrame:
+def streaming_chain_markers(
+    spark: SparkSession, source: str, landing: dict[str, str], folder: str, settings: Settings = Settings()
+) -> DataFrame:
     """The 21-column chain table kept current as visits and clinical events arrive.
 
     The concept sets are built once from the vocabulary before streaming.
@@ -173,7 +177,7 @@ def streaming_chain_markers(spark: SparkSession, source: str, landing: dict[str,
     sets = build_concept_sets(cdm)
     return run_stream(
         spark, landing, folder, _vocabulary(cdm),
-        lambda frames: chain_markers(frames, sets=sets),
+        lambda frames: chain_markers(frames, sets=sets, **asdict(settings)),
     )
 
 

@@ -55,6 +55,16 @@ def test_catalog_table_round_trip(spark):
     assert persist_chains(chain_rows(spark), None) is None
 
 
+def test_a_managed_table_of_that_name_is_replaced_and_kept(spark):
+    location = tempfile.mkdtemp(prefix="staychain-catalog-")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS test_managed LOCATION '{location}/test_managed.db'")
+    spark.createDataFrame([Row(a=1)]).write.saveAsTable("test_managed.chains")
+    name = persist_chains(chain_rows(spark), "test_managed", "chains")
+    assert read_persisted_chains(spark, name).collect() == chain_rows(spark).collect()
+    kept = [t.name for t in spark.catalog.listTables("test_managed") if t.name != "chains"]
+    assert len(kept) == 1 and [r.a for r in spark.table(f"test_managed.{kept[0]}").collect()] == [1]
+
+
 def test_versioned_table_shows_only_committed_versions(spark):
     path = tempfile.mkdtemp(prefix="staychain-versions-") + "/table"
     store = VersionedTable(spark, path)

@@ -7,12 +7,14 @@ from datetime import datetime, timedelta
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from staychain.operators.window_join import events_in_windows, windows_overlapped
+from staychain.operators.window_join import bucket_sizes, events_in_windows, windows_overlapped, with_buckets
 
 BASE = datetime(2024, 1, 1)
 hours = st.integers(-30, 150)
 # Times on whole hours or half hours, so boundaries coincide often.
 times = st.builds(lambda h, half: BASE + timedelta(hours=h, minutes=30 * half), hours, st.integers(0, 1))
+# Some lie years apart, so that windows need buckets of several sizes.
+times = st.one_of(times, times, st.sampled_from([datetime(1950, 1, 1), datetime(2020, 5, 5), datetime(9999, 12, 31)]))
 
 windows_st = st.lists(st.tuples(st.integers(1, 3), times, times), min_size=1, max_size=12)
 points_st = st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), times)), max_size=25)
@@ -46,3 +48,10 @@ def test_intervals_overlapping_windows(spark, windows, intervals):
     want = sorted(k for k, (p, s, e) in enumerate(windows)
                   if any(q == p and a < e and b >= s for q, a, b in intervals))
     assert got == want
+
+
+def test_endless_windows_touch_few_buckets(spark):
+    w, _ = frames(spark, [(1, BASE, datetime(9999, 12, 31)), (1, BASE, BASE + timedelta(days=300)), (2, BASE, BASE)], [], "a int")
+    assert with_buckets(w, w.w_start, w.w_end).count() < 100
+    assert len(bucket_sizes(w, "w_start", "w_end")) == 3
+    assert bucket_sizes(w.limit(0), "w_start", "w_end") == []
