@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
 from operator import or_
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -37,11 +37,13 @@ BLOCK_BYTES = 1 << 20
 # Ids that reading hands on at a time.
 OUTPUT_BYTES = 1 << 24
 # A Python worker remembers the ids of up to twice as many words, besides those of one text.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
+# Punctuation that is never joined with letters before it; an apostrophe may be.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _bytes(ids: Sequence[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class KnownWords(dict):
@@ -53,14 +55,14 @@ class KnownWords(dict):
     def __missing__(self, word: bytes) -> bytes:
         ids = self.earlier.get(word)
         if ids is None:
-            letters = word.rstrip(b".,;:!?")
+            letters = word.rstrip(MARKS)
             plain = letters.lower()
-            if not letters.isalpha():
-                ids = _bytes(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-            elif plain == word:
+            if plain != word and letters.decode().isalpha():
+                ids = self[plain] + self[word[len(letters) :]]
+            elif plain == word and word.isalpha():
                 ids = _bytes([token.id for token in self.model.tokenize(word.decode())])
             else:
-                ids = self[plain] + self[word[len(letters) :]]
+                ids = _bytes(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
