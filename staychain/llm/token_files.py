@@ -16,7 +16,7 @@ import hashlib
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import or_
 
 import pyarrow as pa
@@ -36,8 +36,8 @@ DICTIONARY_BYTES = 65_536
 BLOCK_BYTES = 1 << 20
 # Ids that reading hands on at a time.
 OUTPUT_BYTES = 1 << 24
-# A Python worker remembers the ids of up to twice as many words, besides those of one text.
-KNOWN_WORDS = 250_000
+# A task remembers the ids of up to twice as many words, besides those of one text.
+KNOWN_WORDS = 150_000
 # Punctuation that is never joined with letters before it; an apostrophe may be.
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -92,18 +92,12 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, text.encode().split())) + self.end
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str, end_id: int | None, by_word: bool) -> Encoder:
-    """An encoder that a Python worker keeps between its tasks."""
-    return Encoder(tokenizer, end_id, by_word)
-
-
 def _dictionary(docs: DataFrame, encoder: tuple) -> bytes:
     """A dictionary for the id arrays of ``docs``; empty where there is too little text to train one."""
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_TEXTS)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _encoder(*encoder)
+        ids_of = Encoder(*encoder)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([ids_of(t) for t in batch.column("text").to_pylist()], pa.binary())], ["ids"])
 
@@ -139,7 +133,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, dictionary = shared.value
-        ids_of = _encoder(*encoder)
+        ids_of = Encoder(*encoder)
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         start, entries, frames, size = 0, [], [], 0
 
