@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from staychain.operators import ordered_scan, quantiles
 from staychain.operators.quantiles import exact_quantiles
 from staychain.plans.diagnostics import approx_site_thresholds, site_rate_histogram, site_summary, site_thresholds
+from tests import compare
 
 
 def rates(spark, values, site=1):
@@ -31,6 +34,17 @@ def test_exact_quantiles_match_numpy_on_skewed_groups(spark):
         assert got[g].n == len(values)
 
 
+def test_quantiles_of_large_groups_sort_few_values(spark, monkeypatch):
+    values = F.when(F.col("id") % 7 == 0, 1).otherwise(0).alias("g"), F.round(F.randn(3) * 100, 1).alias("x")
+    df = spark.range(400_000).select(*values).union(spark.createDataFrame([(2, 5.0), (3, 1.0), (3, 2.0), (4, None)], "g int, x double")).checkpoint()
+    probs = {"least": 0.0, "q50": 0.5, "q75": 0.753, "most": 1.0}
+    whole = sorted(exact_quantiles(df, "g", "x", probs).collect())
+    monkeypatch.setattr(ordered_scan, "MAX_GROUP_ROWS", 0)
+    assert compare.differences(exact_quantiles(df, "g", "x", probs).collect(), whole) == []
+    near, _ = quantiles._between(df.where("g = 0"), "g", "x", probs)
+    assert near.count() < 10_000
+
+
 def test_percentages_round_exact_halves_to_even(spark):
     flags = [(1, i == 0, False, i == 0, False) for i in range(16)]
     df = spark.createDataFrame(flags, "src_name INT, has_procedure BOOLEAN, has_drugs BOOLEAN, "
