@@ -8,6 +8,7 @@ of that frequency can fall out of such a summary. A last pass counts the survivo
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -26,7 +27,7 @@ PIECE_ENDS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 # Survivors are marked in a bitmap of this many bits, whatever their number. Runs that share
 # a bit with a survivor cost time and are counted out in the end.
 FILTER_BITS = 27
-SLICE_BYTES, HELD_KEYS = 4_000_000, 4_000_000
+SLICE_BYTES, HELD_KEYS, HELD_PHRASES = 4_000_000, 4_000_000, 200_000
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
@@ -156,18 +157,28 @@ def _count_phrases(texts: DataFrame, longest: int, bitmap: np.ndarray) -> DataFr
     """(lang, length, phrase, n) of the runs of words in ``bitmap``, added up; length 0 has all words of a language."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
+    def batch_of(held: Counter) -> pa.RecordBatch:
+        columns = [*zip(*held), tuple(held.values())]
+        types = pa.string(), pa.int32(), pa.binary(), pa.int64()
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "length", "phrase", "n"])
+
     def count(batches):
+        held = Counter()
         for part, langs in _slices(batches):
             words = Words(part, langs)
-            rows = [(langs[i], 0, b"", int(n)) for i, n in zip(*np.unique(words.langs, return_counts=True))]
+            for i, n in zip(*np.unique(words.langs, return_counts=True)):
+                held[langs[i], 0, b""] += int(n)
             for length, keys, whole in words.keys(longest):
                 at = np.flatnonzero(whole & _marked(shared.value, keys))
                 _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
                 for i, n in zip(at[first].tolist(), n.tolist()):
                     phrase = words.text[words.starts[i] : words.ends[i + length - 1]]
-                    rows.append((langs[words.langs[i]], length, phrase if length == 1 else b" ".join(phrase.split()), n))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.binary(), pa.int64()))] if rows
-                                             else [pa.array([], t) for t in (pa.string(), pa.int32(), pa.binary(), pa.int64())], ["lang", "length", "phrase", "n"])
+                    held[langs[words.langs[i]], length, phrase if length == 1 else b" ".join(phrase.split())] += n
+            if len(held) > HELD_PHRASES:
+                yield batch_of(held)
+                held.clear()
+        if held:
+            yield batch_of(held)
 
     counted = texts.mapInArrow(count, "lang string, length int, phrase binary, n bigint")
     return counted.groupBy("lang", "length", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
