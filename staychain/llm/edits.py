@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from staychain.llm.hashing import Prefixes
-
 
 def banded_edits(pattern: np.ndarray, text: np.ndarray, first: int, width: int, limit: int, starts: int, ends: int) -> int | None:
     """The fewest edits, up to ``limit``, that turn ``pattern`` into a slice of ``text``; None if more are needed.
@@ -67,46 +65,79 @@ def edits_in_bands(characters: np.ndarray, text: np.ndarray, first: np.ndarray,
     return fewest
 
 
-def within_many_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
-    """``within_edits`` for any limit: how far each diagonal gets with one edit more at a time.
-
-    The lengths may differ by ``limit`` at most.
-    """
-    one, other = Prefixes(a.astype(np.uint64)), Prefixes(b.astype(np.uint64))
-    diagonals = np.arange(-limit, limit + 1)
-    ends = np.minimum(len(a), len(b) - diagonals)
-    reached = np.full(2 * limit + 3, -2 * limit - 2)
-    reached[limit + 1] = 0
-    for edits in range(limit + 1):
-        if edits:
-            reached[1:-1] = np.maximum(np.maximum(reached[1:-1] + 1, reached[2:] + 1), reached[:-2])
-        now = np.minimum(reached[1:-1], ends)
-        open_ends = np.flatnonzero((now >= 0) & (now + diagonals >= 0))
-        at, shift, end = now[open_ends], diagonals[open_ends], ends[open_ends]
-        for bit in range(int(len(a)).bit_length(), -1, -1):
-            further = np.flatnonzero(at + (1 << bit) <= end)
-            start, skew = at[further], shift[further]
-            same = one.slices(start, start + (1 << bit)) == other.slices(start + skew, start + skew + (1 << bit))
-            at[further[same]] += 1 << bit
-        now[open_ends] = at
-        reached[1:-1] = now
-        if now[limit + len(b) - len(a)] >= len(a):
-            return True
-    return False
-
-
-def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn ``a`` into ``b``."""
-    if abs(len(a) - len(b)) > limit:
-        return False
+def _middles(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``a`` and ``b`` without the characters that both begin with and both end with."""
     short = min(len(a), len(b))
     differ = np.flatnonzero(a[:short] != b[:short])
-    if not len(differ):
-        return True
-    head = differ[0]
-    differ = np.flatnonzero(a[len(a) - short + head :][::-1] != b[len(b) - short + head :][::-1])
-    tail = differ[0] if len(differ) else short - head
-    a, b = a[head : len(a) - tail], b[head : len(b) - tail]
-    if limit > 30:
-        return within_many_edits(a, b, limit)
-    return banded_edits(a, b, -limit, 2 * limit + 1, limit, 1 << limit, 1 << limit + len(b) - len(a)) is not None
+    head = differ[0] if len(differ) else short
+    a, b, short = a[head:], b[head:], short - head
+    differ = np.flatnonzero(a[len(a) - short :][::-1] != b[len(b) - short :][::-1])
+    tail = differ[0] if len(differ) else short
+    return a[: len(a) - tail], b[: len(b) - tail]
+
+
+def _within_band(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
+    """Whether ``limit`` edits turn ``a`` into ``b``; see ``within_edits``. One integer of any width holds the band."""
+    # Bit ``limit`` + i of a character's places is set where it is number i of b.
+    places = {c: int.from_bytes(np.packbits(b == c, bitorder="little").tobytes(), "little") << limit for c in np.unique(b).tolist()}
+    band, end = (1 << 2 * limit + 1) - 1, 1 << limit + len(b) - len(a)
+    distance, up, down = max(0, len(b) - len(a)), band & ~((1 << limit) - 1), 0
+    for i, c in enumerate(a.tolist()):
+        same = places.get(c, 0) >> i & band
+        level = ((same & up) + up ^ up | same | down) & band
+        distance += not level & end
+        if distance > limit:
+            return False
+        grown, shrunk = down | band & ~(level | up), level & up
+        up, down = shrunk | band & ~(level >> 1 | grown), level >> 1 & grown
+    return distance <= limit
+
+
+def _all_within_band(pairs: list[tuple[np.ndarray, np.ndarray]], limits: np.ndarray) -> np.ndarray:
+    """``_within_band`` for many pairs at a time, whose limits are 31 at most."""
+    limit, one = int(limits.max()), np.uint64(1)
+    sizes, others = (np.array([len(p[i]) for p in pairs]) for i in (0, 1))
+    a, b = np.full((len(pairs), sizes.max()), -1, np.int64), np.full((len(pairs), sizes.max() + 2 * limit), -2, np.int64)
+    for i, (x, y) in enumerate(pairs):
+        a[i, : len(x)], b[i, limit : limit + len(y)] = x, y[: b.shape[1] - limit]
+    a, b = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)
+    equal = np.zeros(a.shape, np.uint64)
+    for s in range(2 * limit + 1):
+        equal |= (a == b[s : s + len(a)]).astype(np.uint64) << np.uint64(s)
+    band = np.uint64((1 << 2 * limit + 1) - 1)
+    end = one << (limit + others - sizes).astype(np.uint64)
+    distance = np.maximum(0, others - sizes)
+    up, down = np.full(len(pairs), band & ~np.uint64((1 << limit) - 1)), np.zeros(len(pairs), np.uint64)
+    for i, same in enumerate(equal):
+        level = ((same & up) + up ^ up | same | down) & band
+        distance += (level & end == 0) & (i < sizes)
+        grown, shrunk = down | band & ~(level | up), level & up
+        up, down = shrunk | band & ~(level >> one | grown), level >> one & grown
+    return distance <= limits
+
+
+def within_edits(ones: list[np.ndarray], others: list[np.ndarray], limits: list[int]) -> np.ndarray:
+    """For each pair, whether at most so many insertions, deletions and substitutions turn one into the other.
+
+    Only the diagonals that such an alignment can touch are followed, 2 * limit + 1 of
+    them: bits hold where the distance grows and where it shrinks along a row. Pairs of
+    similar size are worked on together.
+    """
+    alike, limits = np.zeros(len(ones), bool), np.asarray(limits, np.int64)
+    pairs = [_middles(a, b) for a, b in zip(ones, others)]
+    sizes, lengths = (np.array([len(p[i]) for p in pairs], np.int64) for i in (0, 1))
+    possible = np.abs(sizes - lengths) <= limits
+    # Without characters on one side, all of the other's are edits.
+    alike[possible & (np.minimum(sizes, lengths) == 0)] = True
+    open_pairs = np.flatnonzero(possible & ~alike)
+    for i in open_pairs[limits[open_pairs] > 31]:
+        alike[i] = _within_band(*pairs[i], int(limits[i]))
+    rest = open_pairs[limits[open_pairs] <= 31]
+    rest = rest[np.lexsort((sizes[rest], limits[rest] // 4))]
+    while len(rest):
+        # As many as fit a matrix of some 200,000 characters.
+        fit = np.maximum.accumulate(sizes[rest]) * np.arange(1, len(rest) + 1) <= 200_000
+        count = max(1, int(fit.sum()))
+        now, rest = rest[:count], rest[count:]
+        alike[now] = _all_within_band([pairs[i] for i in now], limits[now])
+    return alike

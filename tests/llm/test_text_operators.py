@@ -16,7 +16,7 @@ import pytest
 from staychain.llm import language_id
 from staychain.llm.components import connected_components
 from staychain.llm.decontaminate import WINDOW, Windows, find_leaks, without_leaks
-from staychain.llm.edits import banded_edits, edits_in_bands, within_edits, within_many_edits
+from staychain.llm.edits import banded_edits, edits_in_bands, within_edits
 from staychain.llm.jaccard_join import jaccard_components
 from staychain.llm.language_id import identify, train
 from staychain.llm.license_scan import LICENSES, scan_licenses
@@ -60,17 +60,28 @@ def test_banded_edits_match_the_full_table():
     chance = random.Random(1)
     for _ in range(600):
         a, b = ("".join(chance.choices("ab", k=chance.randint(0, 9))) for _ in range(2))
-        for limit in range(4):
-            assert within_edits(codes(a), codes(b), limit) == (edit_distance(a, b) <= limit)
+        limits = [0, 1, 2, 3, 9, 31, 32, 50]
+        found = within_edits([codes(a)] * len(limits), [codes(b)] * len(limits), limits)
+        assert found.tolist() == [edit_distance(a, b) <= limit for limit in limits]
         best = min(edit_distance(a, b[i:j]) for i in range(len(b) + 1) for j in range(i, len(b) + 1))
         every = (1 << 30) - 1
         found = banded_edits(codes(a), codes(b), -10, 30, 3, every, every)
         assert found == (best if best <= 3 else None)
         if a and b:
-            assert all(within_many_edits(codes(a), codes(b), limit) == (edit_distance(a, b) <= limit) for limit in range(abs(len(a) - len(b)), 10))
             assert edits_in_bands(codes(a), codes(b), np.arange(len(a)) - 10, 30, np.zeros(1, int), len(a), 3) == min(best, 4)
 
 
+def test_edits_of_long_lines():
+    chance = random.Random(2)
+    pairs = []
+    for size in (40, 90, 200):
+        a = "".join(chance.choices("abcd", k=size))
+        b = "".join(chance.choice(["", "x", c + "y"]) if chance.random() < 0.3 else c for c in a)
+        pairs += [(a, b, limit) for limit in range(max(0, edit_distance(a, b) - 2), edit_distance(a, b) + 3)]
+    found = within_edits([codes(a) for a, _, _ in pairs], [codes(b) for _, b, _ in pairs], [limit for _, _, limit in pairs])
+    assert found.tolist() == [edit_distance(a, b) <= limit for a, b, limit in pairs]
+
+
 def test_components(spark):
     edges = [(1, 2), (2, 3), (9, 8), (8, 7), (5, 5), (None, 1)] + [(i, i + 1) for i in range(100, 130)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
