@@ -21,18 +21,26 @@ from staychain.llm.tables import read_table, stored
 
 ORDER, DISCOUNT = 4, 0.75
 UNKNOWN = "und"
-# The most frequent runs of each language that a model keeps.
-MAX_RUNS = 300_000
 CHUNK_CHARS = 1_000_000
 
 
-def _letters() -> np.ndarray:
-    """A number from 1 to 255 for each letter of the basic plane, the same for both cases; 0 for anything else."""
-    lowered = (chr(c).lower()[0] for c in range(65536))
-    return np.array([1 + ord(c) % 255 if c.isalpha() else 0 for c in lowered], np.uint8)
+def _letter(code: int) -> int:
+    """A number from 1 to 255 for a letter, the same for both cases; 0 for anything else."""
+    return 1 + ord(chr(code).lower()[0]) % 255 if chr(code).isalpha() else 0
 
 
-_LETTERS = _letters()
+# Those of the basic plane.
+_LETTERS = np.array([_letter(c) for c in range(65536)], np.uint8)
+
+
+def _letters(codes: np.ndarray) -> np.ndarray:
+    """The number of each code point's letter."""
+    letters = _LETTERS[np.minimum(codes, 65535)].astype(np.uint32)
+    beyond = np.flatnonzero(codes > 65535)
+    if len(beyond):
+        kinds, place = np.unique(codes[beyond], return_inverse=True)
+        letters[beyond] = np.array([_letter(c) for c in kinds.tolist()], np.uint32)[place]
+    return letters
 
 
 def letter_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +49,7 @@ def letter_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     Anything but letters counts as one word end. Before a text stand word ends.
     """
     codes = np.frombuffer("".join((t or "") + "\n" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = np.where(codes < 65536, _LETTERS[np.minimum(codes, 65535)], 1 + codes % 255).astype(np.uint32)
+    letters = _letters(codes)
     keep = (letters > 0) | np.append(False, letters[:-1] > 0)
     ends = np.cumsum(keep)[np.cumsum([len(t or "") + 1 for t in texts]) - 1]
     letters = letters[keep]
@@ -168,17 +176,20 @@ def _usual_costs(counts: DataFrame, models: LanguageModels) -> pd.DataFrame:
     return sums.groupBy("lang").agg(*[F.sum(c).alias(c) for c in ("n", "cost", "square")]).orderBy("lang").toPandas()
 
 
-def train(docs: DataFrame) -> LanguageModels:
+def train(docs: DataFrame, most_runs: int | None = None) -> LanguageModels:
     """Models of all languages in ``docs`` (text, lang), counted over all its rows.
 
-    Rows with a null text or language are left out. Each model keeps its MAX_RUNS most
-    frequent runs, which bounds what reaches the Spark driver. How much is left to other
-    runs, and what text of the language usually costs, are worked out from all runs.
+    Rows with a null text or language are left out. A model holds every run of its language;
+    their number depends on the alphabet and levels off as texts are added. With very many
+    languages, ``most_runs`` keeps only so many of the most frequent ones of each. How much
+    is then left to other runs, and what text usually costs, are still worked out from all.
     """
     counts = stored(count_runs(docs), "character-runs")
     totals = counts.groupBy("lang", F.shiftright("run", 8).alias("start")).agg(F.sum("n").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run"))
-    rows = counts.withColumn("rank", rank).where(F.col("rank") <= MAX_RUNS).withColumn("start", F.shiftright("run", 8))
+    rows = counts.withColumn("start", F.shiftright("run", 8))
+    if most_runs is not None:
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run"))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= most_runs)
     models = LanguageModels(rows.join(totals, ["lang", "start"]).select("lang", "run", "n", "total").toPandas())
     if models.langs:
         usual = _usual_costs(counts, models).set_index("lang").reindex(models.langs)

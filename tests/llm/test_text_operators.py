@@ -261,3 +261,27 @@ def test_licences_of_several_paragraphs_inside_a_text(spark):
     rows = [(1, f"{text_of(1, 300)}\n\n{paragraphs}\n\n{text_of(2, 300)}"), (2, gpl), *ODD]
     got = {(r.doc_id, r.license) for r in scan_licenses(table(spark, rows)).collect()}
     assert got == {(1, "MIT"), (2, "GPL-2.0-or-later")}
+
+
+def test_related_licences_get_their_own_names(spark):
+    notice = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    notices = {
+        "GPL-2.0-or-later": notice.format("program", ";", "", ";", "2"),
+        "GPL-3.0-or-later": notice.format("program", ":", "", ",", "3"),
+        "LGPL-2.1-or-later": notice.format("library", ";", "Lesser ", ";", "2.1"),
+        "AGPL-3.0-or-later": notice.format("program", ":", "Affero ", ",", "3"),
+        "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "MIT": "Licensed under the MIT license.",
+        "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(docs).collect()}
+    assert [found.get(i) for i in range(len(notices))] == list(notices)
+
+
+def test_only_letters_tell_a_language(spark):
+    docs = spark.createDataFrame([(1, "\U0001F600 \U0001F680!"), (2, "12 + 3"), (3, None), (4, "\U00010400\U00010401 abc")], "doc_id long, text string")
+    models = train(spark.createDataFrame([("abc abd abe", "en"), ("xyz xzy yyz", "es")], "text string, lang string"))
+    got = {r.doc_id: r.lang_pred for r in identify(docs, models).collect()}
+    assert got == {1: "und", 2: "und", 3: "und", 4: "en"}
