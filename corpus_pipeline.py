@@ -20,13 +20,16 @@ from staychain.llm.tables import read_table, stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language of the corpus; without letters or unlike all languages, they go."""
-    return identify(docs, train(docs)).where("accepted").select(*docs.columns)
+    whole = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return identify(whole, train(docs)).where("accepted").select("document.*")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand in an earlier one; those with nothing else go."""
-    found = remove_repeated_lines(docs)
-    return found.where("removed_lines = 0 or trim(text) <> ''").select(*docs.columns)
+    # Kept apart, so that no column of the documents meets one that is added.
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = remove_repeated_lines(docs.select("doc_id", "text", rest.alias("document"))).where("removed_lines = 0 or trim(text) <> ''")
+    return found.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
