@@ -183,6 +183,8 @@ def train(docs: DataFrame, most_runs: int | None = None) -> LanguageModels:
     their number depends on the alphabet and levels off as texts are added. With very many
     languages, ``most_runs`` keeps only so many of the most frequent ones of each. How much
     is then left to other runs, and what text usually costs, are still worked out from all.
+    Without it, texts that were not learned from may be rejected in a language with many
+    characters of which there is little text, as most of their runs are new.
     """
     counts = stored(count_runs(docs), "character-runs")
     totals = counts.groupBy("lang", F.shiftright("run", 8).alias("start")).agg(F.sum("n").alias("total"))

@@ -224,7 +224,6 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_texts_with_rare_runs_are_accepted_however_large_the_corpus(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_RUNS", 300)
     chance = random.Random(8)
     # Made-up text with many different characters, of which some are far more frequent.
     letters, weights = [chr(0x4E00 + i) for i in range(200)], [1 / (i + 1) for i in range(200)]
@@ -233,7 +232,7 @@ def test_texts_with_rare_runs_are_accepted_however_large_the_corpus(spark, monke
     for times in (1, 1000):
         larger = spark.createDataFrame(counts.assign(n=counts.n * times))
         monkeypatch.setattr(language_id, "count_runs", lambda docs: larger)
-        accepted = train(table(spark, ODD)).judge(texts[150:])[2]
+        accepted = train(table(spark, ODD), most_runs=300).judge(texts[150:])[2]
         assert accepted.mean() > 0.95
 
 
