@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -170,6 +171,15 @@ def test_edits_allowed_grow_with_the_length_of_lines(spark):
     assert not any(got[doc] for doc in got if doc >= 100 and doc not in gone)
 
 
+def test_lines_without_repeats_take_little_room(spark):
+    rows = [(i, "\n".join(text_of(1000 + 10 * i + j, 60) for j in range(10))) for i in range(500)]
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")) / "staychain"
+    room = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file())
+    before = room()
+    assert remove_repeated_lines(table(spark, rows)).where("removed_lines > 0").count() == 0
+    assert room() - before < sum(len(text) for _, text in rows)
+
+
 def test_benchmark_passages_are_found_with_small_changes(spark):
     item = text_of(5, 40)
     changed = item[:50] + "zz" + item[52:120] + "-" + item[121:]
