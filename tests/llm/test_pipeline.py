@@ -1,6 +1,7 @@
 """The stages that turn raw documents into a training mix."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -63,3 +64,12 @@ def test_benchmark_stage_drops_documents_with_an_item(spark, source):
 
 def test_mix_stage_takes_from_every_source(spark, source):
     assert pipeline.mix(spark, documents(spark, [(i, sentence(i)) for i in range(8)] + [(9, None)]), source).count() > 0
+
+
+def test_only_the_results_of_stages_stay_stored(spark, source):
+    documents(spark, [(i, f"{sentence(i)}\n{sentence(i // 2 + 50)}") for i in range(12)]).write.parquet(f"{source}/documents.parquet")
+    folder = Path(spark.conf.get("spark.checkpoint.dir")) / "staychain"
+    before = set(folder.glob("*"))
+    assert pipeline.run(spark, source).count() > 0
+    stored = sorted(path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before)
+    assert stored == sorted(f"pipeline-{name}" for name, _ in pipeline.STAGES)

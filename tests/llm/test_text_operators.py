@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staychain.llm import language_id
 from staychain.llm.components import connected_components
@@ -22,6 +23,8 @@ from staychain.llm.jaccard_join import jaccard_components
 from staychain.llm.language_id import identify, train
 from staychain.llm.license_scan import LICENSES, scan_licenses
 from staychain.llm.line_dedup import remove_repeated_lines
+from staychain.llm.line_links import near_lines, profiles
+from staychain.llm.linking import Elements
 from staychain.llm.quality import score_quality
 from staychain.llm.quality import train as train_quality
 from staychain.llm.source_mix import mix_plan, mixed_texts
@@ -180,6 +183,23 @@ def test_lines_without_repeats_take_little_room(spark):
     assert room() - before < sum(len(text) for _, text in rows)
 
 
+def test_unlike_lines_of_a_frequent_signature_are_not_loaded(spark):
+    lines = [text_of(i, 20, "abcdefghijklmnopqrstuvwxyz") for i in range(400)]
+    profile = profiles(np.concatenate([codes(t) for t in lines]).astype(np.int64), np.repeat(np.arange(400), [len(t) for t in lines]), 400)
+    index = spark.createDataFrame([(i, 3, bytearray(profile[i].tobytes())) for i in range(400)], "item long, edits long, profile binary")
+    contents = spark.createDataFrame(list(enumerate(lines)), "item long, content string")
+    loaded = []
+
+    def load(items):
+        loaded.append(items.count())
+        return contents.join(items, "item")
+
+    members = index.selectExpr("1L as signature", "item", "400L as n")
+    elements = Elements(lambda content: F.array(F.xxhash64(content)), lambda size: size, 2)
+    assert near_lines(index, members, load, F.expr("content_a = content_b"), elements).count() == 0
+    assert sum(loaded) == 0
+
+
 def test_benchmark_passages_are_found_with_small_changes(spark):
     item = text_of(5, 40)
     changed = item[:50] + "zz" + item[52:120] + "-" + item[121:]
