@@ -55,3 +55,9 @@ def test_endless_windows_touch_few_buckets(spark):
     assert with_buckets(w, w.w_start, w.w_end).count() < 100
     assert len(bucket_sizes(w, "w_start", "w_end")) == 3
     assert bucket_sizes(w.limit(0), "w_start", "w_end") == []
+
+
+def test_windows_are_never_sent_whole_to_every_task(spark):
+    w, e = frames(spark, [(1, BASE, BASE + timedelta(days=2))], [(1, 0, BASE)], "person_id BIGINT, eid INT, t TIMESTAMP_NTZ")
+    plan = events_in_windows(w, e, "person_id", "w_start", "w_end", "t")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
