@@ -157,27 +157,28 @@ def _vocabulary(cdm) -> dict[str, DataFrame]:
     return {"concept": cdm.concept, "concept_ancestor": cdm.concept_ancestor}
 
 
-def streaming_chain_windows(spark: SparkSession, source: str, landing: str, folder: str, gap_hours: float = presets.GAP_HOURS) -> DataFrame:
-    """Chains kept current as visit rows arrive in ``landing``."""
+def streaming_chain_windows(spark: SparkSession, source: str, landing: str, folder: str, gap_hours: float = presets.GAP_HOURS,
+                            max_files: int = 1) -> DataFrame:
+    """Chains kept current as visit rows arrive in ``landing``, ``max_files`` files at a time."""
     cdm = load_cdm(spark, source)
     return run_stream(
         spark, {"visit_occurrence": landing}, folder, _vocabulary(cdm),
-        lambda frames: chain_windows(frames.visit_occurrence, gap_hours),
+        lambda frames: chain_windows(frames.visit_occurrence, gap_hours), max_files=max_files,
     )
 
 
 def streaming_chain_markers(
-    spark: SparkSession, source: str, landing: dict[str, str], folder: str, settings: Settings = Settings()
+    spark: SparkSession, source: str, landing: dict[str, str], folder: str, settings: Settings = Settings(), max_files: int = 1
 ) -> DataFrame:
     """The 21-column chain table kept current as visits and clinical events arrive.
 
-    The concept sets are built once from the vocabulary before streaming.
+    Each batch takes ``max_files`` files of each table at most. The concept sets are built once from the vocabulary before streaming.
     """
     cdm = load_cdm(spark, source)
     sets = build_concept_sets(cdm)
     return run_stream(
         spark, landing, folder, _vocabulary(cdm),
-        lambda frames: chain_markers(frames, sets=sets, **asdict(settings)),
+        lambda frames: chain_markers(frames, sets=sets, **asdict(settings)), max_files=max_files,
     )
 
 
