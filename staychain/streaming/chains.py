@@ -182,10 +182,10 @@ def streaming_chain_markers(
     )
 
 
-def streaming_glucose_twa(spark: SparkSession, source: str, landing: str, folder: str) -> DataFrame:
+def streaming_glucose_twa(spark: SparkSession, source: str, landing: str, folder: str, max_files: int = 1) -> DataFrame:
     """First-day time-weighted glucose per chain kept current as readings arrive.
 
-    Visits are read in full first; measurement rows stream in.
+    Visits are read in full first; measurement rows stream in, ``max_files`` files at a time.
     """
     cdm = load_cdm(spark, source)
 
@@ -194,4 +194,4 @@ def streaming_glucose_twa(spark: SparkSession, source: str, landing: str, folder
         chains = chain_windows(visits)
         return twa_glucose(glucose_hold_durations(glucose_readings(chains, frames.measurement)))
 
-    return run_stream(spark, {"measurement": landing}, folder, _vocabulary(cdm), build)
+    return run_stream(spark, {"measurement": landing}, folder, _vocabulary(cdm), build, max_files=max_files)
