@@ -7,6 +7,7 @@ from datetime import date
 from staychain.plans.concepts import ConceptSets
 from staychain.plans.markers import chain_markers, drug_marker, procedure_marker
 from staychain.plans.episodes import chain_windows
+from staychain.plans.reports import approx_distinct_minute_counts
 from tests.conftest import at, cdm_of, table, visit
 
 SETS = ConceptSets(icu_procedure=[101, 102, 104], vasopressor=[201, 202], iv_route=[301])
@@ -94,3 +95,13 @@ def test_far_future_drug_end_still_overlaps_without_exploding(spark):
     chains = one_chain(spark, at(8), at(20))
     far = drug(202, 301, at(9), datetime(2099, 1, 1))
     assert drug_marker(chains, table(spark, "drug_exposure", [far]), SETS.vasopressor, SETS.iv_route).first().has_drugs
+
+
+def test_estimated_minutes_take_little_room_for_each_chain(spark):
+    cdm = cdm_of(spark, measurement=[{"person_id": 1, "measurement_datetime": at(i / 60)} for i in range(90)] * 2)
+    chains = spark.createDataFrame([(1, 1, 1, at(0), at(1)), (2, 1, 1, at(0), at(1))],
+                                   "person_id long, src_name int, chain_id int, chain_start timestamp_ntz, chain_end timestamp_ntz")
+    estimates = approx_distinct_minute_counts(cdm, chains)
+    assert {(r.person_id, r.est_measurement_minutes, r.est_observation_minutes) for r in estimates.collect()} == {(1, 60, 0), (2, 0, 0)}
+    # Only these aggregations keep few groups in memory at a time.
+    assert "ObjectHashAggregate" in estimates._jdf.queryExecution().executedPlan().toString()
