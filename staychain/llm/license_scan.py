@@ -127,7 +127,8 @@ def scan_licenses(docs: DataFrame, licenses: Sequence[tuple[str, str]] = LICENSE
     found = found.withColumn("words", F.explode(F.array(_words(F.col("passage"))))).where(F.size("words").between(2, most + 1))
     found = found.withColumn("found", F.explode(F.array(_pairs(F.col("words"))))).withColumn("n", F.size("found").cast("long"))
     common = F.size(F.array_intersect("found", "wanted"))
-    scored = found.join(fitting, "n").withColumn("score", 2 * common / (F.col("n") + F.size("wanted"))).where(F.col("score") >= least)
+    # The templates are few, so no passage needs to be shuffled to meet them.
+    scored = found.join(F.broadcast(fitting), "n").withColumn("score", 2 * common / (F.col("n") + F.size("wanted"))).where(F.col("score") >= least)
     key = F.struct((-F.col("score")).alias("distance"), "license")
     return (scored.groupBy("doc_id", "part", "passage").agg(F.min(key).alias("best"))
             .select("doc_id", "best.license", (-F.col("best.distance")).alias("score"), "part", "passage"))

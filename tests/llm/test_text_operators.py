@@ -283,6 +283,16 @@ def test_licences(spark):
     assert got == {(1, "MIT", "line"), (2, "MIT", "line")}
 
 
+def test_passages_meet_licences_without_a_shuffle(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = scan_licenses(table(spark, [(1, "Licensed under the MIT License.")]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_licences_of_several_paragraphs_inside_a_text(spark):
     mit = next(text for name, text in LICENSES if name == "MIT" and len(text) > 100)
     paragraphs = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
