@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staychain.llm import language_id
+from staychain.llm import language_id, line_links
 from staychain.llm.components import connected_components
 from staychain.llm.decontaminate import WINDOW, Windows, find_leaks, without_leaks
 from staychain.llm.edits import banded_edits, edits_in_bands, within_edits
@@ -200,6 +200,40 @@ def test_unlike_lines_of_a_frequent_signature_are_not_loaded(spark):
     assert sum(loaded) == 0
 
 
+def test_similar_lines_that_do_not_link_need_no_table_of_pairs(spark, monkeypatch):
+    # Made-up copies of one line, each with three other words in another place; two of them are one edit apart.
+    words, chance = text_of(3, 60).split(" "), random.Random(4)
+    texts = []
+    for _ in range(120):
+        copy = words.copy()
+        for at in chance.sample(range(60), 3):
+            copy[at] = "".join(chance.sample(copy[at], 5))
+        texts.append(" ".join(copy))
+    texts.append(texts[7][:100] + "z" + texts[7][101:])
+    edits, codes = 6, [np.array([ord(c) for c in t]) for t in texts]
+    pairs = [(i, j) for j in range(len(texts)) for i in range(j)]
+    alike = within_edits([codes[i] for i, _ in pairs], [codes[j] for _, j in pairs], [edits] * len(pairs))
+    linked = {pair for pair, links in zip(pairs, alike) if links}
+    assert (7, 120) in linked and len(linked) < 600
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, j in linked:
+            group[i] = group[j] = min(group[i], group[j])
+
+    counts = profiles(np.concatenate(codes), np.repeat(np.arange(len(texts)), [len(c) for c in codes]), len(texts))
+    lines = spark.createDataFrame([(i, edits, bytearray(p.tobytes())) for i, p in enumerate(counts)], "item long, edits long, profile binary")
+    contents = spark.createDataFrame(list(enumerate(texts)), "item long, content string")
+    # All of them share several signatures, as copies do.
+    members = lines.selectExpr("item", f"{len(texts)}L as n", "explode(sequence(1L, 5L)) as signature")
+    sizes, stored = [], line_links.stored
+    monkeypatch.setattr(line_links, "BLOCK_LINES", 50)
+    monkeypatch.setattr(line_links, "stored", lambda df, name: sizes.append((table := stored(df, name)).count()) or table)
+    elements = Elements(lambda content: F.array(F.xxhash64(content)), lambda size: size, 2)
+    found = near_lines(lines, members, lambda items: contents.join(items, "item"), F.levenshtein("content_a", "content_b") <= edits, elements)
+    assert {r.node: r.component for r in found.collect()} == {i: g for i, g in enumerate(group) if group.count(g) > 1}
+    assert max(sizes) <= 2 * len(texts)
+
+
 def test_benchmark_passages_are_found_with_small_changes(spark):
     item = text_of(5, 40)
     changed = item[:50] + "zz" + item[52:120] + "-" + item[121:]
