@@ -2,8 +2,8 @@
 
 Frequent runs of words are found in passes of growing length: a run counts only if
 its shorter parts were frequent. Each pass keeps a Misra-Gries summary for every hash
-partition, with more counters than the partition's mass divided by the least frequency. No run
-of that frequency can fall out of such a summary. A last pass counts the survivors exactly.
+partition, whose counters lose less than the least frequency in all. No run of that
+frequency can fall out of such a summary. A last pass counts the survivors exactly.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ PIECE_ENDS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 # a bit with a survivor cost time and are counted out in the end.
 FILTER_BITS = 27
 SLICE_BYTES, HELD_KEYS, HELD_PHRASES = 4_000_000, 4_000_000, 200_000
+# Counters that a summary may hold before any of them lose; fewer stay then.
+COUNTERS = 2_000_000
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
@@ -113,34 +115,40 @@ def _count_keys(texts: DataFrame, shortest: int, longest: int, bitmap: np.ndarra
     return texts.mapInArrow(count, "key bigint, n bigint")
 
 
-def frequent_keys(counts: DataFrame, least: int) -> DataFrame:
+def frequent_keys(counts: DataFrame, least: int, counters: int = COUNTERS) -> DataFrame:
     """Every key whose ``n`` add up to ``least`` or more; a few others may be among them.
 
-    ``counts`` has key and n and is read twice. Keys are dealt to hash partitions, as many as
-    spark.sql.shuffle.partitions. Each holds a summary of at most twice its mass divided by
-    ``least`` counters.
+    ``counts`` has key and n and is read once. Keys are dealt to hash partitions, as many as
+    spark.sql.shuffle.partitions. Each holds a summary of at most ``counters``; twice as
+    many whenever half of what they may still lose is lost.
     """
     n_parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = counts.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(n_parts)).cast("int"))
-    # One number for each partition.
-    capacity = {row.part: row.mass // least + 1 for row in counts.groupBy("part").agg(F.sum("n").alias("mass")).collect()}
 
     def summarise(batches):
-        summaries = {}
+        keys, n, most, lost, spent = np.zeros(0, np.int64), np.zeros(0, np.int64), counters, 0, (least - 1) // 2
+        new, size = [], 0
+
+        def merge():
+            nonlocal keys, n, most, lost, spent
+            keys, n = _add_up(np.concatenate([keys, *(k for k, _ in new)]), np.concatenate([n, *(m for _, m in new)]))
+            while len(keys) > most:
+                # More than half of the counters lose as much, so that losses stay small.
+                loss = np.partition(n, len(n) - most // 2 - 1)[len(n) - most // 2 - 1]
+                if lost + loss <= spent:
+                    keys, n, lost = keys[n > loss], n[n > loss] - loss, lost + loss
+                else:
+                    most, spent = 2 * most, spent + (least - 1 - spent) // 2
+
         for batch in batches:
-            parts, keys, n = (batch.column(name).to_numpy() for name in ("part", "key", "n"))
-            for part in np.unique(parts):
-                held_keys, held_n, lost = summaries.get(part, (keys[:0], n[:0], 0))
-                held_keys, held_n = _add_up(np.append(held_keys, keys[parts == part]), np.append(held_n, n[parts == part]))
-                if len(held_keys) > 2 * capacity[part]:
-                    # At least capacity + 1 counters lose as much, so that all losses stay below ``least``.
-                    loss = np.partition(held_n, -capacity[part] - 1)[-capacity[part] - 1]
-                    held_keys, held_n, lost = held_keys[held_n > loss], held_n[held_n > loss] - loss, lost + loss
-                summaries[part] = held_keys, held_n, lost
-        for held_keys, held_n, lost in summaries.values():
-            yield pa.RecordBatch.from_arrays([pa.array(held_keys[held_n + lost >= least])], ["key"])
+            new.append([batch.column(name).to_numpy() for name in ("key", "n")])
+            size += batch.num_rows
+            if size > max(len(keys), counters // 2):
+                merge()
+                new, size = [], 0
+        merge()
+        yield pa.RecordBatch.from_arrays([pa.array(keys[n + lost >= least])], ["key"])
 
-    return counts.repartition(n_parts, "part").mapInArrow(summarise, "key bigint")
+    return counts.repartition(n_parts, "key").mapInArrow(summarise, "key bigint")
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -193,7 +201,7 @@ def frequent_runs(docs: DataFrame, least: int, longest: int) -> DataFrame:
     bitmap = None
     for shortest, most in ((1, 1), (2, 2), (3, longest)):
         if shortest <= longest:
-            found = _bitmap(frequent_keys(stored(_count_keys(texts, shortest, min(most, longest), bitmap), "phrase-keys"), least))
+            found = _bitmap(stored(frequent_keys(_count_keys(texts, shortest, min(most, longest), bitmap), least), "frequent-keys"))
             bitmap = found if bitmap is None else bitmap | found
     return _count_phrases(texts, longest, bitmap).where((F.col("length") == 0) | (F.col("n") >= least))
 
