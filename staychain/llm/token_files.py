@@ -18,6 +18,7 @@ import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from operator import or_
+from unicodedata import is_normalized
 
 import pyarrow as pa
 import zstandard
@@ -35,7 +36,7 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 1_000, 8_000
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES = 1 << 20
 # Ids that reading hands on at a time.
-OUTPUT_BYTES = 1 << 24
+OUTPUT_BYTES = 1 << 22
 # A task remembers the ids of up to twice as many words, besides those of one text.
 KNOWN_WORDS = 150_000
 # Punctuation that is never joined with letters before it; an apostrophe may be.
@@ -46,23 +47,40 @@ def _bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class Letters(dict):
+    """How a tokenizer spells each letter for its model, by code point; a line feed for what it does not keep in one word."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word = self.tokenizer.normalizer.normalize_str(f"a{chr(code)}a")
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
+        self[code] = pieces[0][0][1:-1] if len(pieces) == 1 else "\n"
+        return self[code]
+
+
 class KnownWords(dict):
     """Ids by word, found where they are missing."""
 
-    def __init__(self, tokenizer, earlier: dict):
-        self.tokenizer, self.model, self.earlier = tokenizer, tokenizer.model, earlier
+    def __init__(self, tokenizer, letters: Letters, earlier: dict):
+        self.tokenizer, self.model, self.letters, self.earlier = tokenizer, tokenizer.model, letters, earlier
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.earlier.get(word)
         if ids is None:
-            letters = word.rstrip(MARKS)
-            plain = letters.lower()
-            if plain != word and letters.decode().isalpha():
-                ids = self[plain] + self[word[len(letters) :]]
-            elif plain == word and word.isalpha():
-                ids = _bytes([token.id for token in self.model.tokenize(word.decode())])
-            else:
+            stem = word.rstrip(MARKS)
+            plain, text = stem.lower(), stem.decode()
+            spelled = "\n"
+            if text.isalpha() and is_normalized("NFC", text):
+                if plain != word:
+                    ids = self[word] = self[plain] + self[word[len(stem) :]] if len(stem) < len(word) else self[plain]
+                    return ids
+                spelled = text.translate(self.letters)
+            if "\n" in spelled:
                 ids = _bytes(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            else:
+                ids = _bytes([token.id for token in self.model.tokenize(spelled)])
         self[word] = ids
         return ids
 
@@ -72,7 +90,7 @@ class Encoder:
 
     ``by_word`` is for tokenizers that drop white space, ignore case and keep letters apart from
     punctuation. Texts are then cut at ASCII white space, known words are not encoded again,
-    and words of small letters go straight to the tokenizer's model.
+    and words of letters only go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: str, end_id: int | None, by_word: bool):
@@ -81,14 +99,14 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.end = b"" if end_id is None else _bytes([end_id])
-        self.words = KnownWords(self.tokenizer, {}) if by_word else None
+        self.words = KnownWords(self.tokenizer, Letters(self.tokenizer), {}) if by_word else None
 
     def __call__(self, text: str) -> bytes:
         if self.words is None:
             return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
         if len(self.words) > KNOWN_WORDS:
             self.words.earlier = {}
-            self.words = KnownWords(self.tokenizer, self.words)
+            self.words = KnownWords(self.tokenizer, self.words.letters, self.words)
         return b"".join(map(self.words.__getitem__, text.encode().split())) + self.end
 
 
@@ -183,28 +201,30 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence | None =
         holds = [(F.col("first_doc") <= i) & (F.col("last_doc") >= i) for i in doc_ids]
         blocks = blocks.where(reduce(or_, holds, F.lit(False)))
     documents = F.col("documents") if doc_ids is None else F.filter("documents", lambda d: d["doc_id"].isin(list(doc_ids)))
-    # Frames are cut out inside explode(), so that no row carries its whole block.
-    cut = F.transform(documents, lambda d: F.struct(
-        d["doc_id"].alias("doc_id"), (F.col("shard_start") + d["start"]).alias("start"),
-        F.substr("frames", (d["offset"] + 1).cast("int"), d["n_bytes"].cast("int")).alias("frame")))
     # One row for each task that wrote blocks.
     shards = F.broadcast(spark.read.parquet(f"{path}/shards").select("shard", "shard_start"))
-    frames = blocks.join(shards, "shard").select(F.explode(cut).alias("d")).select("d.*")
+    blocks = blocks.join(shards, "shard").select("shard_start", documents.alias("documents"), "frames")
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shared.value)).decompress
         for batch in batches:
-            at, column = 0, batch.column("frame")
-            while at < len(column):
-                ids, size = [], 0
-                while at + len(ids) < len(column) and size < OUTPUT_BYTES:
-                    ids.append(decompress(column[at + len(ids)].as_py()))
-                    size += len(ids[-1])
-                rows = batch.slice(at, len(ids))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("start"), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
-                at += len(ids)
-
-    return frames.mapInArrow(unpack, f"doc_id {frames.schema['doc_id'].dataType.simpleString()}, start bigint, ids binary")
+            for shard_start, listed, frames in zip(batch.column("shard_start").to_pylist(), batch.column("documents"), batch.column("frames")):
+                # Frames are cut out of their block here, where a slice copies nothing but itself.
+                entries, frames, at = listed.values, memoryview(frames.as_buffer()), 0
+                starts, offsets, sizes = (entries.field(c).to_numpy() for c in ("start", "offset", "n_bytes"))
+                while at < len(entries):
+                    ids, size = [], 0
+                    while at + len(ids) < len(entries) and size < OUTPUT_BYTES:
+                        first = offsets[at + len(ids)]
+                        ids.append(decompress(frames[first : first + sizes[at + len(ids)]]))
+                        size += len(ids[-1])
+                    end = at + len(ids)
+                    yield pa.RecordBatch.from_arrays(
+                        [entries.field("doc_id").slice(at, end - at), pa.array(starts[at:end] + shard_start), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+                    at = end
+
+    doc_id = blocks.schema["documents"].dataType.elementType["doc_id"].dataType.simpleString()
+    return blocks.mapInArrow(unpack, f"doc_id {doc_id}, start bigint, ids binary")
 
 
 def run_token_files(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:

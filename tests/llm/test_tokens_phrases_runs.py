@@ -12,9 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staychain.llm import phrases
 from staychain.llm.periodic_runs import find_runs, periodic_runs, summarise_runs
 from staychain.llm.phrases import frequent_keys, mine_phrases
-from staychain.llm.token_files import read_token_files, run_token_files, write_token_files
+from staychain.llm.token_files import Encoder, read_token_files, run_token_files, write_token_files
 
 # Made-up texts with odd white space, case, marks and words of several scripts.
 TEXTS = ["The cat's mat, the CAT.", None, "", " \t\n", "naïve café  x y", "你好 世界 123", "a" * 5000, "<|endoftext|> it'll do",
@@ -55,6 +56,18 @@ def test_token_files_of_repeated_rows_and_of_none(spark):
     assert read_token_files(spark, f"{folder}/none").count() == 0
 
 
+def test_words_of_letters_are_encoded_as_within_a_text(spark):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    # Made-up words: accents in one and in two characters, letters whose small form has two, other scripts, marks around.
+    words = ["Äsch", "ÑÓ,", "ciónñó", "e\u0301te\u0301", "\u0130stanbul", "ΣΊΣΥΦΟΣ", "ǅ", "ﬁn", "ªº", "\u1112\u1161\u11ab", "한글", "Привет!", "漢字", "aʼb", "ß.", "x²", "\u0345a"]
+    ids_of, encode = Encoder(tokenizer, None, True), Tokenizer.from_str(tokenizer).encode
+    for word in words:
+        assert np.frombuffer(ids_of(f"{word} {word}"), "<u4").tolist() == encode(f"{word} {word}", add_special_tokens=False).ids, word
+
+
 def test_token_files_of_a_table_have_no_gaps(spark, data_dir):
     rows = sorted(run_token_files(spark, f"{data_dir}/sf0.001").collect())
     assert [r.start for r in rows[1:]] == [r.start + r.n_tokens for r in rows[:-1]]
@@ -106,10 +119,22 @@ def test_summaries_keep_every_frequent_key(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     try:
         kept = {r.key for r in frequent_keys(counts, 100).collect()}
+        crowded = {r.key for r in frequent_keys(counts, 100, 500).collect()}
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     frequent = {r.key for r in counts.groupBy("key").agg(F.sum("n").alias("n")).where("n >= 100").collect()}
     assert len(frequent) > 100 and frequent <= kept and len(kept) < 5_000
+    assert frequent <= crowded and len(crowded) < 20_000
+
+
+def test_rare_runs_of_words_are_never_stored(spark, monkeypatch):
+    sizes, stored = [], phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, name: sizes.append((table := stored(df, name)).count()) or table)
+    # Made-up texts in which every third word occurs once.
+    texts = [" ".join(f"new york w{i}x{j}" for j in range(50)) for i in range(40)]
+    found = mine_phrases(docs_of(spark, texts), 100)
+    assert [(r.phrase, r.a, r.l, r.r, r.n) for r in found.collect()] == [("new york", 2000, 2000, 2000, 6000)]
+    assert max(sizes) < 10
 
 
 def runs_by_comparing(words, least):
