@@ -12,10 +12,11 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staychain.llm import language_id, line_links
+from staychain.llm import language_id, line_dedup, line_links
 from staychain.llm.components import connected_components
 from staychain.llm.decontaminate import WINDOW, Windows, find_leaks, without_leaks
 from staychain.llm.edits import banded_edits, edits_in_bands, within_edits
@@ -234,6 +235,24 @@ def test_similar_lines_that_do_not_link_need_no_table_of_pairs(spark, monkeypatc
     assert max(sizes) <= 2 * len(texts)
 
 
+def test_lines_that_share_many_signatures_meet_once(spark, monkeypatch):
+    line, sizes, stored = text_of(11, 400), {}, line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, name: sizes.update({name: (table := stored(df, name)).count()}) or table)
+    found = remove_repeated_lines(table(spark, [(1, line), (2, line[:900] + "#" + line[901:])]))
+    assert {r.doc_id: r.removed_lines for r in found.collect()} == {1: 0, 2: 1}
+    assert sizes["signature-members"] < 20
+
+
+def test_meetings_that_go_on_in_another_batch_are_whole():
+    lines = [text_of(1, 30), text_of(1, 30) + "x", text_of(2, 30), text_of(3, 30), text_of(3, 30) + "x"]
+    counts = profiles(np.concatenate([codes(t) for t in lines]), np.repeat(np.arange(5), [len(t) for t in lines]), 5)
+    rows = [{"meeting": int(i > 2), "one": 0, "two": 0, "item": i, "content": t, "edits": 5, "profile": counts[i].tobytes(), "component": i, "block": 0}
+            for i, t in enumerate(lines)]
+    for size in (1, 2, 5):
+        found = line_links._links_of_meetings(pa.Table.from_pylist(rows).to_batches(max_chunksize=size))
+        assert sorted((r["a"], r["b"]) for batch in found for r in batch.to_pylist()) == [(0, 1), (3, 4)]
+
+
 def test_benchmark_passages_are_found_with_small_changes(spark):
     item = text_of(5, 40)
     changed = item[:50] + "zz" + item[52:120] + "-" + item[121:]
